@@ -67,8 +67,10 @@ def running_item_counts(df: DataFrame, keys: list[str], order: list[str], item:
     base = _chunked(df, keys, chunk, dedupe_on)
     per_item = (base.where(F.col(item).isNotNull())
                 .groupBy(KEY, CHUNK, item).agg(F.count(F.lit(1)).alias("_rb_n")))
-    per_chunk = per_item.groupBy(KEY, CHUNK).agg(
+    maps = per_item.groupBy(KEY, CHUNK).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col("_rb_n")))).alias("_rb_m"))
+    # Every (key, chunk) with rows needs a carry-in, also when all its items are null.
+    per_chunk = base.select(KEY, CHUNK).distinct().join(maps, [KEY, CHUNK], "left")
     before = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     empty = F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
     carry = per_chunk.select(
@@ -77,9 +79,6 @@ def running_item_counts(df: DataFrame, keys: list[str], order: list[str], item:
                     lambda acc, m: F.map_zip_with(
                         acc, m, lambda _k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
                     ).alias("_rb_carry"))
-    # Every (key, chunk) with rows gets a carry row, even when all its items are null.
-    chunks = base.select(KEY, CHUNK).distinct()
-    carry = chunks.join(carry, [KEY, CHUNK], "left")
 
     keep = [c for c in df.columns]
     rows = base.join(carry, [KEY, CHUNK]).select(
