@@ -21,7 +21,7 @@ from riverbed.session import ship_package
 def _chunked(df: DataFrame, keys: list[str], chunk: Column,
              dedupe_on: list[str] | None) -> DataFrame:
     base = (df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
-            .withColumn(CHUNK, chunk)
+            .withColumn(CHUNK, F.coalesce(chunk, F.lit(-1).cast("long")))
             .repartition(F.col(KEY), F.col(CHUNK)))
     if dedupe_on:
         base = base.dropDuplicates([KEY, CHUNK, *dedupe_on])

@@ -114,8 +114,14 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
     """
     keys = list(keys)
     key_col = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    base = df.withColumn(KEY, key_col).withColumn(CHUNK, chunk)
-    base = base.repartition(F.col(KEY), F.col(CHUNK))
+    # A non-nullable chunk keeps Spark from inferring a not-null filter on one
+    # branch only, so both branches share one shuffle of the input.
+    base = df.withColumn(KEY, key_col).withColumn(CHUNK, F.coalesce(chunk, F.lit(-1).cast("long")))
+    # The keys travel only inside the struct: then the summary branch below
+    # needs the same columns as the row branch and Spark reuses one shuffle
+    # for both (pass in only the columns the result needs).
+    out_cols = list(df.columns)
+    base = base.drop(*keys).repartition(F.col(KEY), F.col(CHUNK))
     if dedupe_on:
         base = base.dropDuplicates([KEY, CHUNK, *dedupe_on])
     for i, s in enumerate(specs):
@@ -194,8 +200,6 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
         else:
             out = out.withColumn(
                 s.name, F.when(F.col("_rb_last"), c).otherwise(F.lead(v, 1).over(in_chunk)))
-    drop = [KEY, CHUNK] + [f"_rb_v{i}" for i in range(len(specs))] \
-        + [f"_rb_c{i}" for i in range(len(specs))]
-    if need_pos:
-        drop += ["_rb_pos", "_rb_last"]
-    return out.drop(*drop)
+    for k in keys:
+        out = out.withColumn(k, F.col(KEY)[k])
+    return out.select(*out_cols, *[s.name for s in specs])
