@@ -30,7 +30,16 @@ class KeyedTable:
     @classmethod
     def create(cls, spark: SparkSession, name: str, keys: list[str], schema: T.StructType,
                path: str | None = None, buckets: int = 64) -> "KeyedTable":
-        return cls(spark, path or new_run_dir(spark, name), keys, schema, buckets)
+        """Open the table at ``path``, or create an empty one in a fresh
+        folder under the shared folder."""
+        table = cls(spark, path or new_run_dir(spark, name), keys, schema, buckets)
+        if path is None:
+            table._write_empty()
+        return table
+
+    def _write_empty(self) -> None:
+        empty = self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
+        empty.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))

@@ -174,12 +174,9 @@ def archive_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: s
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         prev = None
-        try:
+        if batch_id > 0:  # every earlier batch left a progress marker
             prev = (spark.read.parquet(f"{out_dir}/_progress")
                     .where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0])
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
         rows = df.dropDuplicates(["arrival_seq"])
         if prev is not None:
             rows = rows.where(F.col("arrival_seq") > F.lit(prev))
