@@ -9,6 +9,7 @@ tasks; their output is inherently quadratic in a key's row count.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,58 +58,86 @@ def running_item_counts(df: DataFrame, keys: list[str], order: list[str], item:
                         name: str, chunk: Column,
                         dedupe_on: list[str] | None = None) -> DataFrame:
     """``name`` = map from each distinct non-null ``item`` seen so far in the
-    key (this row included) to its number of occurrences.
+    key (this row included) to its number of occurrences; keys in order of
+    first occurrence.
 
     Chunk maps are combined with ``map_zip_with`` to give each chunk its
-    carry-in map; inside a chunk the map is advanced row by row in a grouped
-    pandas function, which costs time in proportion to the map entries it
-    emits.
+    carry-in map.  Inside a chunk a grouped pandas function advances a count
+    vector row by row and emits only the counts (numbers, no strings); the
+    map keys are attached in the JVM from the chunk's key order: carry-in keys,
+    then new items by first occurrence.  Time is proportional to the map
+    entries emitted.
     """
     base = _chunked(df, keys, chunk, dedupe_on)
-    per_item = (base.where(F.col(item).isNotNull())
-                .groupBy(KEY, CHUNK, item).agg(F.count(F.lit(1)).alias("_rb_n")))
+    ords = F.struct(*[F.col(o) for o in order])
+    it = F.col(item)
+    per_item = (base.where(it.isNotNull())
+                .groupBy(KEY, CHUNK, item)
+                .agg(F.count(F.lit(1)).alias("_rb_n"), F.min(ords).alias("_rb_first")))
+    # Sorted entries make every map's key order deterministic, so the two
+    # places that read the carry-in map agree on it.
     maps = per_item.groupBy(KEY, CHUNK).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col("_rb_n")))).alias("_rb_m"))
-    # Every (key, chunk) with rows needs a carry-in, also when all its items are null.
-    per_chunk = base.select(KEY, CHUNK).distinct().join(maps, [KEY, CHUNK], "left")
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(it, F.col("_rb_n"))))).alias("_rb_m"),
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_rb_first"), it))),
+                    lambda x: x[item]).alias("_rb_new"))
+    chunks = base.groupBy(KEY, CHUNK).agg(F.min(ords).alias("_rb_start"))
+    per_chunk = chunks.join(maps, [KEY, CHUNK], "left")
     before = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     empty = F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
     carry = per_chunk.select(
-        KEY, CHUNK,
+        KEY, CHUNK, "_rb_start", "_rb_new",
         F.aggregate(F.collect_list("_rb_m").over(before), empty,
                     lambda acc, m: F.map_zip_with(
                         acc, m, lambda _k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
                     ).alias("_rb_carry"))
+    key_order = carry.select(
+        KEY, CHUNK, F.array_distinct(F.concat(
+            F.map_keys("_rb_carry"),
+            F.coalesce("_rb_new", F.array().cast(T.ArrayType(T.StringType()))))).alias("_rb_keys"))
 
     keep = [c for c in df.columns]
-    rows = base.join(carry, [KEY, CHUNK]).select(
-        CHUNK, *[F.col(c) for c in keep],
-        F.map_keys("_rb_carry").alias("_rb_ck"), F.map_values("_rb_carry").alias("_rb_cv"))
+    # The carry-in travels on the chunk's first row only, and only the columns
+    # the fold needs go to Python; the result joins back to the full rows on
+    # the same (key, chunk) partitioning.
+    first = carry.select(KEY, CHUNK, F.col("_rb_start").alias("_rb_o"),
+                         F.map_keys("_rb_carry").alias("_rb_ck"),
+                         F.map_values("_rb_carry").alias("_rb_cv"))
+    narrow = list(dict.fromkeys([*order, item]))
+    rows = base.withColumn("_rb_o", ords).select(KEY, CHUNK, "_rb_o", *narrow) \
+        .join(first, [KEY, CHUNK, "_rb_o"], "left").drop("_rb_o")
 
     order_cols = list(order)
     out_fields = [f for f in rows.schema.fields if f.name not in ("_rb_ck", "_rb_cv")]
-    out_schema = T.StructType(out_fields + [
-        T.StructField("_rb_mk", T.ArrayType(T.StringType())),
-        T.StructField("_rb_mv", T.ArrayType(T.LongType()))])
+    out_schema = T.StructType(out_fields + [T.StructField("_rb_mv", T.ArrayType(T.LongType()))])
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_cols, kind="mergesort").reset_index(drop=True)
-        counts: dict[str, int] = {}
-        ck, cv = pdf["_rb_ck"].iloc[0], pdf["_rb_cv"].iloc[0]
-        if ck is not None:
-            counts = {k: int(v) for k, v in zip(ck, cv)}
-        mk, mv = [], []
-        for it in pdf[item].tolist():
-            if it is not None and not (isinstance(it, float) and pd.isna(it)):
-                counts[it] = counts.get(it, 0) + 1
-            mk.append(list(counts.keys()))
-            mv.append(list(counts.values()))
-        out = pdf.drop(columns=["_rb_ck", "_rb_cv"])
-        out["_rb_mk"] = mk
-        out["_rb_mv"] = mv
-        return out
+        ck, cv = [], []
+        carried = pdf["_rb_ck"].dropna()
+        if len(carried):
+            ck = list(carried.iloc[0])
+            cv = list(pdf.loc[carried.index[0], "_rb_cv"])
+        index = {k: i for i, k in enumerate(ck)}
+        counts = np.zeros(len(ck) + len(pdf), dtype=np.int64)
+        counts[:len(ck)] = cv
+        n = len(ck)
+        out = []
+        for v in pdf[item].tolist():
+            if v is not None and not (isinstance(v, float) and np.isnan(v)):
+                j = index.get(v)
+                if j is None:
+                    j = index[v] = n
+                    n += 1
+                counts[j] += 1
+            out.append(counts[:n].copy())
+        res = pdf.drop(columns=["_rb_ck", "_rb_cv"])
+        res["_rb_mv"] = out
+        return res[[f.name for f in out_schema.fields]]
 
     ship_package(df.sparkSession)
-    folded = rows.groupBy(*keys, CHUNK).applyInPandas(fold, out_schema)
-    return folded.withColumn(name, F.map_from_arrays("_rb_mk", "_rb_mv")).drop(
-        CHUNK, "_rb_mk", "_rb_mv")
+    folded = rows.groupBy(KEY, CHUNK).applyInPandas(fold, out_schema)
+    counts_map = F.map_from_arrays(F.slice("_rb_keys", 1, F.size("_rb_mv")), F.col("_rb_mv"))
+    mapped = folded.join(key_order, [KEY, CHUNK]).select(KEY, CHUNK, *order, counts_map.alias(name))
+    # The maps can be far larger than Spark's estimate for a pandas output:
+    # never broadcast them.
+    return base.join(mapped.hint("merge"), [KEY, CHUNK, *order]).select(*keep, name)
