@@ -8,10 +8,10 @@ aggregates before the shuffle, which keeps a hot key cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.scan import Prefix, Shift, keyed_scan
+from riverbed.operators.scan import CHUNK, KEY, Prefix, keyed_scan
 
 
 def _c(c: str | Column) -> Column:
@@ -44,15 +44,53 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
 
     A session is a maximal run of a key's rows, in ``order`` (which starts
     with ``ts_ms``), where each row is at most ``gap_ms`` after the previous
-    one.  Two segmented scans: the previous row's time, then the latest
-    session start so far.
+    one.  ``chunk`` must be a function of ``ts_ms``.
+
+    One shuffle of the rows by (key, chunk).  Each chunk is summarised from
+    the input (first and last time, and the latest start inside the chunk,
+    from its sorted times; copies do not change any of them), the summaries
+    are scanned per key to give each chunk the last time before it and the
+    session start in force when it begins, and the rows finish with a lag and
+    a running maximum inside their chunk.
     """
-    prev = keyed_scan(df, keys, order, [Shift("_rb_prev", F.col(ts_ms), -1)], chunk, dedupe_on)
-    starts = prev.withColumn(
-        "_rb_start", F.when(F.col("_rb_prev").isNull()
-                            | (F.col(ts_ms) - F.col("_rb_prev") > F.lit(gap_ms)), F.col(ts_ms)))
-    out = keyed_scan(starts, keys, order, [Prefix(name, "max", F.col("_rb_start"))], chunk)
-    return out.drop("_rb_prev", "_rb_start")
+    keys = list(keys)
+    t = F.col(ts_ms)
+    gap = F.lit(gap_ms)
+    keyed = (df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+             .withColumn(CHUNK, F.coalesce(chunk, F.lit(-1).cast("long"))))
+
+    times = keyed.groupBy(KEY, CHUNK).agg(
+        F.min(t).alias("_rb_first"), F.max(t).alias("_rb_last"),
+        F.array_sort(F.collect_list(t)).alias("_rb_ts"))
+    inner = F.aggregate(
+        F.sequence(F.lit(2), F.greatest(F.size("_rb_ts"), F.lit(2))), F.lit(None).cast("long"),
+        lambda acc, i: F.when(
+            (i <= F.size("_rb_ts")) & (F.element_at("_rb_ts", i) - F.element_at("_rb_ts", i - 1) > gap),
+            F.greatest(acc, F.element_at("_rb_ts", i))).otherwise(acc))
+    per_key = Window.partitionBy(KEY).orderBy(CHUNK)
+    chunks = times.select(KEY, CHUNK, "_rb_first", "_rb_last", inner.alias("_rb_inner"),
+                          F.lag("_rb_last").over(per_key).alias("_rb_prev_last"))
+    opens = F.when(F.col("_rb_prev_last").isNull()
+                   | (F.col("_rb_first") - F.col("_rb_prev_last") > gap), F.col("_rb_first"))
+    chunks = chunks.withColumn("_rb_max_start", F.greatest(opens, F.col("_rb_inner")))
+    carry = chunks.select(
+        KEY, CHUNK, "_rb_prev_last",
+        F.max("_rb_max_start").over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_rb_carry_start"))
+
+    base = keyed.drop(*keys).repartition(F.col(KEY), F.col(CHUNK))
+    if dedupe_on:
+        base = base.dropDuplicates([KEY, CHUNK, *dedupe_on])
+    in_chunk = Window.partitionBy(KEY, CHUNK).orderBy(*[F.col(o) for o in order])
+    rows = base.join(carry, [KEY, CHUNK])
+    prev = F.coalesce(F.lag(t).over(in_chunk), F.col("_rb_prev_last"))
+    rows = rows.withColumn("_rb_cand", F.when(prev.isNull() | (t - prev > gap), t))
+    start = F.greatest(F.col("_rb_carry_start"),
+                       F.max("_rb_cand").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    out = rows.withColumn(name, start)
+    for k in keys:
+        out = out.withColumn(k, F.col(KEY)[k])
+    return out.select(*df.columns, name)
 
 
 def count_batches(df: DataFrame, keys: list[str], order: list[str], n: int, chunk: Column,
