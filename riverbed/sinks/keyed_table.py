@@ -55,6 +55,13 @@ class KeyedTable:
             raise
         return df.drop(BUCKET)
 
+    def read_buckets(self, ids: list[int]) -> DataFrame:
+        """Rows of the given buckets only (partition pruning on the folder)."""
+        df = self.spark.read.schema(
+            T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        ).parquet(self.path)
+        return df.where(F.col(BUCKET).isin(ids)).drop(BUCKET)
+
     def merge(self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Replace every touched bucket by ``fold(old rows ∪ batch rows)``."""
         batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -65,10 +72,12 @@ class KeyedTable:
         """Replace every bucket touched by ``batch`` (which must carry the key
         columns) with ``combine(old rows of those buckets, batch)``."""
         batch = batch.withColumn(BUCKET, self._bucket().cast("int"))
-        # At most ``buckets`` rows, so the broadcast has a fixed bound.
-        touched = batch.select(BUCKET).distinct()
-        old = self.read().withColumn(BUCKET, self._bucket().cast("int")) \
-            .join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+        # The touched bucket ids (at most ``buckets`` small integers) prune
+        # the read to the folders this merge rewrites.
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = self.read_buckets(touched)
         merged = combine(old, batch.drop(BUCKET))
         merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .withColumn(BUCKET, self._bucket().cast("int"))
