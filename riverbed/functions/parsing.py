@@ -6,68 +6,80 @@ rows and route the rest to a quarantine output with one ``filter`` each.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted field with "" for a quote inside, or an
-# unquoted field without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# unquoted field without commas or quotes whose inner spaces sit between
+# other characters (padding spaces belong to the separators, so the pattern
+# has one way to match and never backtracks).
+_FIELD = r'"(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*'
 _LINE3 = rf'^ *({_FIELD}) *, *({_FIELD}) *, *({_FIELD}) *$'
 _DECIMAL = r'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'
 
 
 def _unquote(f: Column) -> Column:
-    return F.when(f.startswith('"'),
-                  F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')) \
-        .otherwise(F.regexp_replace(f, r'^ +| +$', ''))
+    # Unquoted fields hold no quotes and no padding, so stripping the outer
+    # quotes and undoubling inner ones leaves them unchanged.
+    return F.regexp_replace(F.regexp_replace(f, r'^"|"\z', ''), '""', '"')
+
+
+# A plain decimal whose fraction has at most two digits before any trailing
+# zeros; together with a successful cast to DECIMAL(10,2) it is held exactly.
+_TWO_PLACES = r'^[+-]?([0-9]+(\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)$'
 
 
 def exact_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
     """``text`` as DECIMAL(precision, scale) when it is a plain decimal number
     that the type holds exactly; null otherwise."""
+    if (precision, scale) == (10, 2):
+        return F.when(text.rlike(_TWO_PLACES), text.try_cast("decimal(10,2)"))
     t = F.when(text.rlike(_DECIMAL), text)
     wide = t.try_cast("decimal(38,18)")
     narrow = t.try_cast(f"decimal({precision},{scale})")
     return F.when(narrow.isNotNull() & (narrow.cast("decimal(38,18)") == wide), narrow)
 
 
-def csv_order_fields(line: Column, names=("order_id", "customer", "amount")) -> list[Column]:
-    """Parse a headerless ``id,customer,amount`` CSV line.
+def parse_csv_order_line(df: DataFrame, line: str = "line",
+                         names=("order_id", "customer", "amount")) -> DataFrame:
+    """Add the parsed fields of a headerless ``id,customer,amount`` CSV line.
 
     Comma separated, double-quote quoting with doubled quotes inside, one
     trailing carriage return dropped, spaces around unquoted fields removed.
-    Returns the three typed columns and ``ok``: exactly three fields, non-empty
-    id and customer, and an amount that fits DECIMAL(10,2) exactly (its scale
-    is kept, so 149.50 stays 149.50).
+    Adds the three typed columns (null on invalid lines) and ``ok``: exactly
+    three fields, non-empty id and customer, and an amount that fits
+    DECIMAL(10,2) exactly (its scale is kept, so 149.50 stays 149.50).  A line
+    that is not three fields extracts an empty id, so it is never ok.
     """
-    l = F.regexp_replace(line, "\r\\z", "")
-    matched = l.rlike(_LINE3)
-    f1 = _unquote(F.regexp_extract(l, _LINE3, 1))
-    f2 = _unquote(F.regexp_extract(l, _LINE3, 2))
-    f3 = _unquote(F.regexp_extract(l, _LINE3, 3))
+    l = F.regexp_replace(F.col(line), "\r\\z", "")
+    f1, f2, f3 = [_unquote(F.regexp_extract(l, _LINE3, i)) for i in (1, 2, 3)]
     amount = exact_decimal(f3)
-    ok = matched & (f1 != "") & (f2 != "") & amount.isNotNull()
-    return [F.when(ok, f1).alias(names[0]), F.when(ok, f2).alias(names[1]),
-            F.when(ok, amount).alias(names[2]), F.coalesce(ok, F.lit(False)).alias("ok")]
-
-
-def order_payload(value: Column) -> list[Column]:
-    """Check a JSON order payload: an object with a string ``order`` and a
-    non-null number ``amount`` fitting DECIMAL(10,2), no repeated field names
-    (the JSON parser rejects those).  Returns ``order_id``, ``amount``, ``ok``."""
-    v = F.try_parse_json(value)
-    kind = F.schema_of_variant(v)
-    order_t = F.schema_of_variant(F.try_variant_get(v, "$.order", "variant"))
-    amount_t = F.schema_of_variant(F.try_variant_get(v, "$.amount", "variant"))
-    numeric = amount_t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$")
-    wide = F.try_variant_get(v, "$.amount", "decimal(38,18)")
-    narrow = F.try_variant_get(v, "$.amount", "decimal(10,2)")
-    exact = narrow.isNotNull() & (narrow.cast("decimal(38,18)") == wide)
-    ok = (v.isNotNull() & kind.startswith("OBJECT") & (order_t == F.lit("STRING"))
-          & numeric & exact)
-    ok = F.coalesce(ok, F.lit(False))
-    return [F.when(ok, F.try_variant_get(v, "$.order", "string")).alias("order_id"),
-            F.when(ok, narrow).alias("amount"), ok.alias("ok")]
+    ok = F.coalesce((f1 != "") & (f2 != "") & amount.isNotNull(), F.lit(False))
+    return df.withColumn("ok", ok).withColumn(names[0], F.when(F.col("ok"), f1)) \
+        .withColumn(names[1], F.when(F.col("ok"), f2)) \
+        .withColumn(names[2], F.when(F.col("ok"), amount))
+
+
+def parse_order_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
+    """Add ``ok`` for a JSON order payload: an object with a string ``order``
+    and a non-null number ``amount`` fitting DECIMAL(10,2), no repeated field
+    names (the JSON parser rejects those).  The payload is parsed once, as a
+    VARIANT column."""
+    staged = df.withColumn("_rb_v", F.try_parse_json(F.col(value)))
+    v = F.col("_rb_v")
+    staged = staged.withColumn("_rb_kind", F.schema_of_variant(v)) \
+        .withColumn("_rb_order_t", F.schema_of_variant(F.try_variant_get(v, "$.order", "variant"))) \
+        .withColumn("_rb_amount_t", F.schema_of_variant(F.try_variant_get(v, "$.amount", "variant"))) \
+        .withColumn("_rb_wide", F.try_variant_get(v, "$.amount", "decimal(38,18)")) \
+        .withColumn("_rb_narrow", F.try_variant_get(v, "$.amount", "decimal(10,2)"))
+    numeric = F.col("_rb_amount_t").rlike(
+        r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$")
+    exact = F.col("_rb_narrow").isNotNull() & \
+        (F.col("_rb_narrow").cast("decimal(38,18)") == F.col("_rb_wide"))
+    ok = (v.isNotNull() & F.col("_rb_kind").startswith("OBJECT")
+          & (F.col("_rb_order_t") == F.lit("STRING")) & numeric & exact)
+    return staged.withColumn("ok", F.coalesce(ok, F.lit(False))).drop(
+        "_rb_v", "_rb_kind", "_rb_order_t", "_rb_amount_t", "_rb_wide", "_rb_narrow")
 
 
 def rule_fields(value: Column) -> list[Column]:

@@ -1,6 +1,6 @@
 WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS x FROM csv_order_lines),
-m AS (SELECT *, regexp_full_match(x, ' *("(?:[^"]|"")*"|[^,"]*) *, *("(?:[^"]|"")*"|[^,"]*) *, *("(?:[^"]|"")*"|[^,"]*) *') AS ok3,
-             regexp_extract(x, '^ *("(?:[^"]|"")*"|[^,"]*) *, *("(?:[^"]|"")*"|[^,"]*) *, *("(?:[^"]|"")*"|[^,"]*) *$', ['a','b','c']) AS g FROM l),
+m AS (SELECT *, regexp_full_match(x, ' *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *, *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *, *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *') AS ok3,
+             regexp_extract(x, '^ *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *, *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *, *("(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*) *$', ['a','b','c']) AS g FROM l),
 u AS (SELECT file_name, line_no, ok3,
              CASE WHEN starts_with(g.a, '"') THEN replace(g.a[2:-2], '""', '"') ELSE regexp_replace(g.a, '^ +| +$', '', 'g') END AS a,
              CASE WHEN starts_with(g.b, '"') THEN replace(g.b[2:-2], '""', '"') ELSE regexp_replace(g.b, '^ +| +$', '', 'g') END AS b,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.functions.parsing import csv_order_fields, order_payload
+from riverbed.functions.parsing import parse_csv_order_line, parse_order_payload
 from riverbed.sources.files import LINE_COLUMNS
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TOPIC_COLUMNS, distinct_messages
@@ -26,7 +26,7 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_csv_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine) for lines of headerless ``id,customer,amount`` CSV."""
-    parsed = lines.select("file_name", "line_no", "line", *csv_order_fields(F.col("line")))
+    parsed = parse_csv_order_line(lines.select("file_name", "line_no", "line"))
     valid = parsed.where("ok").select("file_name", "line_no", "order_id", "customer", "amount")
     bad = parsed.where(~F.col("ok")).select(*LINE_COLUMNS)
     return valid, bad
@@ -73,12 +73,12 @@ def parse_payloads(messages: DataFrame, value: str = "msg_value") -> tuple[DataF
     Typed values come from ``from_json`` with :data:`PAYLOAD_SCHEMA`; the
     strict checks (object, string order, non-null number that fits, no
     repeated field) come from parsing the payload as a VARIANT."""
-    checked = messages.withColumn("_ok", order_payload(F.col(value))[2]) \
+    checked = parse_order_payload(messages, value) \
         .withColumn("_p", F.from_json(F.col(value), PAYLOAD_SCHEMA))
-    good = checked.where("_ok").select(
+    good = checked.where("ok").select(
         "topic", "topic_partition", "msg_offset", F.col("_p.order").alias("order_id"),
         F.col("_p.amount").alias("amount"), "msg_ts")
-    bad = checked.where(~F.col("_ok")).select("topic", "topic_partition", "msg_offset", value)
+    bad = checked.where(~F.col("ok")).select("topic", "topic_partition", "msg_offset", value)
     return good, bad
 
 
