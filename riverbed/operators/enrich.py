@@ -15,15 +15,15 @@ from riverbed.session import ship_package
 
 def async_lookup(df: DataFrame, key: str, lookup: Callable, name: str = "rate",
                  result_type: T.DataType = T.DoubleType(), concurrency: int = 4,
-                 timeout_s: float = 5.0, ordered: bool = False) -> DataFrame:
+                 timeout_s: float = 5.0) -> DataFrame:
     """Add column ``name`` = ``lookup(row[key])`` for every row.
 
     Each task keeps at most ``concurrency`` calls in flight and gives each
     ``timeout_s`` seconds; a timeout or an error fails the task, and Spark's
     task retry re-runs it, so the lookup must be safe to call again.
     ``lookup`` may be a plain function (run in a thread) or a coroutine
-    function.  Rows keep their order within a batch; with ``ordered=False``
-    the calls still complete in any order.
+    function.  Calls complete in any order, but each result is matched to its
+    row, so rows keep their input order within a partition.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(name, result_type)])
     is_async = inspect.iscoroutinefunction(lookup)

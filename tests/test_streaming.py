@@ -162,3 +162,31 @@ def test_landing_files_are_ingested_once(spark, run_dir):
     bad = jobs.read_batches(spark, f"{run_dir}/out/quarantine")
     assert rows_of(bad, "file_name", "line_no") == [
         ("orders/a.csv", 2), ("orders/a.csv", 3), ("orders/b.csv", 2), ("orders/c.csv", 1)]
+
+
+def test_click_profile_state_matches_batch(spark, run_dir):
+    from riverbed.plans import clicks
+    from riverbed.streaming.stateful import click_profiles
+    from tests.tables import CLICKS, write
+    rnd = random.Random(3)
+    rows = []
+    for seq in range(1, 81):
+        user = "hot" if rnd.random() < 0.5 else f"u{rnd.randint(1, 4)}"
+        page = None if rnd.random() < 0.1 else rnd.choice(["/a", "/b", "/c ", "/Ä", ""])
+        rows.append((user, page, 1000 * seq, seq))
+    rows.insert(40, rows[39])
+    step = 20
+    for i in range(0, len(rows), step):
+        spark.createDataFrame(rows[i:i + step], CLICKS).coalesce(1).write.mode("append") \
+            .parquet(f"{run_dir}/src")
+        time.sleep(0.02)
+    jobs.use_rocksdb_state(spark)
+    stream = spark.readStream.schema(CLICKS).option("maxFilesPerTrigger", 1).parquet(f"{run_dir}/src")
+    jobs.run_available(click_profiles(stream).writeStream.format("parquet").outputMode("append")
+                       .option("path", f"{run_dir}/out").option("checkpointLocation", f"{run_dir}/ck"))
+    got = {r.arrival_seq: (r.click_count, r.path, r.page_counts)
+           for r in spark.read.parquet(f"{run_dir}/out").collect()}
+    write(spark, run_dir, "page_clicks", rows, CLICKS)
+    want = {r.arrival_seq: (r.click_count, r.path, r.page_counts)
+            for r in clicks.click_state_profiles(spark, run_dir, chunk_size=16).collect()}
+    assert got == want
