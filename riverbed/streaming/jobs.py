@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riverbed.plans.ingest import parse_csv_orders
+from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
 from riverbed.session import RECOMMENDED_CONF
 from riverbed.sinks.keyed_table import KeyedTable
 from riverbed.sources.files import lines_of_files
+from riverbed.streaming.event_time import with_event_time
 from riverbed.streaming.stateful import STATE_NAME, running_totals
 
 ORDER_SCHEMA = T.StructType([
@@ -214,3 +216,31 @@ def ingest_landing(spark: SparkSession, landing: str, out_dir: str, checkpoint:
 
     return run_available(files.writeStream.foreachBatch(write_batch)
                          .option("checkpointLocation", checkpoint))
+
+
+STATS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("order_count", T.LongType()),
+    T.StructField("total", T.DecimalType(18, 2))])
+
+
+def order_stats_sql_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
+                           max_files: int = 1, delay_ms: int = 3 * 3_600_000) -> StreamingQuery:
+    """Per-customer order count and total in SQL over a view of the order stream.
+
+    The stream is declared as the ``order_events`` view (replayed rows dropped
+    within the event-time watermark, since copies share their order time) and
+    queried with the same SQL as the batch report.  In update mode each
+    micro-batch emits the customers whose result changed, and those rows
+    replace the stored ones in ``table``."""
+    events = with_event_time(read_order_stream(spark, source, max_files), "order_ms", delay_ms) \
+        .dropDuplicatesWithinWatermark(["arrival_seq"])
+    events.createOrReplaceTempView(ORDERS_VIEW)
+    stats = spark.sql(CUSTOMER_ORDER_STATS_SQL)
+
+    def merge(df: DataFrame, _batch_id: int) -> None:
+        latest = df.select(*[F.col(f.name).cast(f.dataType) for f in STATS_SCHEMA.fields])
+        table.rewrite(latest, lambda old, new: old.join(new.select("customer_id"), "customer_id",
+                                                        "left_anti").unionByName(new))
+
+    return run_available(stats.writeStream.outputMode("update").foreachBatch(merge)
+                         .option("checkpointLocation", checkpoint))

@@ -190,3 +190,16 @@ def test_click_profile_state_matches_batch(spark, run_dir):
     want = {r.arrival_seq: (r.click_count, r.path, r.page_counts)
             for r in clicks.click_state_profiles(spark, run_dir, chunk_size=16).collect()}
     assert got == want
+
+
+def test_sql_over_the_order_stream_matches_the_batch_report(spark, run_dir):
+    from riverbed.plans import orders
+    from tests.tables import write
+    rows = [(o, c, a, 1_772_323_200_000 + ms, seq) for o, c, a, ms, seq in make_orders()]
+    landed = rows[:30] + [rows[3]] + rows[30:]  # a replay arriving in a later file
+    land(spark, landed, f"{run_dir}/src", 4)
+    table = KeyedTable.create(spark, "stats", ["customer_id"], jobs.STATS_SCHEMA, buckets=4)
+    jobs.order_stats_sql_stream(spark, f"{run_dir}/src", table, f"{run_dir}/ck")
+    write(spark, run_dir, "order_events", rows, ORDERS)
+    want = rows_of(orders.customer_order_stats_sql(spark, run_dir), "customer_id", "order_count", "total")
+    assert rows_of(table.read(), "customer_id", "order_count", "total") == want
