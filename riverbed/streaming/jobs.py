@@ -24,7 +24,7 @@ from riverbed.session import RECOMMENDED_CONF
 from riverbed.sinks.keyed_table import KeyedTable
 from riverbed.sources.files import lines_of_files
 from riverbed.streaming.event_time import with_event_time
-from riverbed.streaming.stateful import STATE_NAME, running_totals
+from riverbed.streaming.stateful import STATE_NAME, running_totals, sum_changelog_stream
 
 ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
@@ -244,3 +244,15 @@ def order_stats_sql_stream(spark: SparkSession, source: str, table: KeyedTable,
 
     return run_available(stats.writeStream.outputMode("update").foreachBatch(merge)
                          .option("checkpointLocation", checkpoint))
+
+
+def total_changelog_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                           max_files: int = 1) -> StreamingQuery:
+    """Every change of the per-customer total, from SQL over a view of the
+    order stream, appended to Parquet at ``out_dir``."""
+    use_rocksdb_state(spark)
+    read_order_stream(spark, source, max_files).createOrReplaceTempView(ORDERS_VIEW)
+    events = spark.sql(f"SELECT customer_id, amount, arrival_seq FROM {ORDERS_VIEW}")
+    return run_available(sum_changelog_stream(events).writeStream.format("parquet")
+                         .outputMode("append").option("path", out_dir)
+                         .option("checkpointLocation", checkpoint))

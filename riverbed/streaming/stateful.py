@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -166,3 +167,54 @@ def click_profiles(stream: DataFrame, separator: str = " \u2192 ") -> DataFrame:
         .transformWithStateInPandas(statefulProcessor=ClickProfiles(separator),
                                     outputStructType=PROFILE_SCHEMA, outputMode="Append",
                                     timeMode="None")
+
+
+CHANGELOG_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("change_seq", T.LongType()),
+    T.StructField("op_order", T.IntegerType()), T.StructField("op", T.StringType()),
+    T.StructField("total", T.DecimalType(18, 2))])
+
+
+class SumChangelog(StatefulProcessor):
+    """Holds each key's current sum (exact, in cents) and emits '+I' for the
+    first non-null sum, then '-U' old / '+U' new for every change; events that
+    leave the sum unchanged emit nothing."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("sum", T.StructType([
+            T.StructField("cents", T.LongType()), T.StructField("last_seq", T.LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        cents, last = self.acc.get() if self.acc.exists() else (None, -(1 << 62))
+        pdf = (pdf[pdf["arrival_seq"] > last].drop_duplicates(subset=["arrival_seq"])
+               .sort_values("arrival_seq", kind="mergesort"))
+        if pdf.empty:
+            return
+        out = []
+        for seq, amount in zip(pdf["arrival_seq"].tolist(), pdf["amount"].tolist()):
+            if amount is None or (isinstance(amount, float) and np.isnan(amount)):
+                continue
+            new = (cents or 0) + int(round(amount * 100))
+            if cents is None:
+                out.append((key[0], int(seq), 1, "+I", Decimal(new).scaleb(-2)))
+            elif new != cents:
+                out.append((key[0], int(seq), 0, "-U", Decimal(cents).scaleb(-2)))
+                out.append((key[0], int(seq), 1, "+U", Decimal(new).scaleb(-2)))
+            cents = new
+        self.acc.update((cents, int(pdf["arrival_seq"].iloc[-1])))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in CHANGELOG_SCHEMA.fields])
+
+    def close(self) -> None:
+        pass
+
+
+def sum_changelog_stream(events: DataFrame) -> DataFrame:
+    """Changelog of SUM(amount) per customer over a stream of
+    (customer_id, amount, arrival_seq); amounts are whole cents."""
+    ship_package(events.sparkSession)
+    return events.select("customer_id", "amount", "arrival_seq").groupBy("customer_id") \
+        .transformWithStateInPandas(statefulProcessor=SumChangelog(),
+                                    outputStructType=CHANGELOG_SCHEMA, outputMode="Append",
+                                    timeMode="None")

@@ -203,3 +203,17 @@ def test_sql_over_the_order_stream_matches_the_batch_report(spark, run_dir):
     write(spark, run_dir, "order_events", rows, ORDERS)
     want = rows_of(orders.customer_order_stats_sql(spark, run_dir), "customer_id", "order_count", "total")
     assert rows_of(table.read(), "customer_id", "order_count", "total") == want
+
+
+def test_changelog_stream_matches_batch(spark, run_dir):
+    from riverbed.plans import changelog
+    from tests.tables import write
+    rows = make_orders(seed=11)
+    rows[5] = (rows[5][0], rows[5][1], 0.0, rows[5][3], rows[5][4])
+    landed = rows[:25] + [rows[24]] + rows[25:]
+    land(spark, landed, f"{run_dir}/src", 4)
+    jobs.total_changelog_stream(spark, f"{run_dir}/src", f"{run_dir}/out", f"{run_dir}/ck")
+    write(spark, run_dir, "order_events", rows, ORDERS)
+    cols = ("customer_id", "change_seq", "op_order", "op", "total")
+    want = rows_of(changelog.customer_total_changelog(spark, run_dir, chunk_size=8), *cols)
+    assert rows_of(spark.read.parquet(f"{run_dir}/out"), *cols) == want
