@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riverbed.plans.ingest import parse_csv_orders
 from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
@@ -256,3 +257,55 @@ def total_changelog_stream(spark: SparkSession, source: str, out_dir: str, check
     return run_available(sum_changelog_stream(events).writeStream.format("parquet")
                          .outputMode("append").option("path", out_dir)
                          .option("checkpointLocation", checkpoint))
+
+
+SENSOR_SCHEMA = T.StructType([
+    T.StructField("sensor_id", T.StringType()), T.StructField("temperature", T.DoubleType()),
+    T.StructField("reading_ms", T.LongType()), T.StructField("arrival_seq", T.LongType())])
+
+
+def late_split_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                      size_ms: int = 3000, delay_ms: int = 2000, max_files: int = 1,
+                      spread: int = 64) -> StreamingQuery:
+    """Route readings whose tumbling window had already closed when they
+    arrived (window end <= watermark) to ``out_dir/late``; the rest go to
+    ``out_dir/on_time``, each micro-batch into its own folder.
+
+    Spark's own window aggregation drops such rows silently; a grouped
+    pandas function with state (but no timeout) still receives them together
+    with the current watermark.  Tagging keeps no state, so rows are grouped
+    by a hash of their arrival position: a busy sensor is spread over
+    ``spread`` groups.  The watermark advances between micro-batches, so a
+    row is judged against the rows of earlier micro-batches."""
+    stream = (spark.readStream.schema(SENSOR_SCHEMA).option("maxFilesPerTrigger", max_files)
+              .parquet(source))
+    timed = with_event_time(stream, "reading_ms", delay_ms) \
+        .withColumn("_rb_spread", F.pmod(F.xxhash64("arrival_seq"), F.lit(spread)))
+    out_schema = T.StructType(SENSOR_SCHEMA.fields + [T.StructField("is_late", T.BooleanType())])
+    cols = [f.name for f in SENSOR_SCHEMA.fields]
+
+    def tag(_key, batches, state):
+        import pandas as pd
+        mark = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            pdf = pdf.drop_duplicates(subset=["arrival_seq"])
+            end = (pdf["reading_ms"] // size_ms) * size_ms + size_ms
+            late = (end <= mark) if mark > 0 else pd.Series(False, index=pdf.index)
+            yield pdf[cols].assign(is_late=late.astype(bool))
+
+    tagged = timed.groupBy("_rb_spread").applyInPandasWithState(
+        tag, out_schema, T.StructType([T.StructField("unused", T.LongType())]), "append",
+        GroupStateTimeout.NoTimeout)
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            df.where("is_late").drop("is_late").write.mode("overwrite") \
+                .parquet(f"{out_dir}/late/batch_id={batch_id}")
+            df.where(~F.col("is_late")).drop("is_late").write.mode("overwrite") \
+                .parquet(f"{out_dir}/on_time/batch_id={batch_id}")
+        finally:
+            df.unpersist()
+
+    return run_available(tagged.writeStream.foreachBatch(write_batch)
+                         .option("checkpointLocation", checkpoint))

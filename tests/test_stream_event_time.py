@@ -66,3 +66,20 @@ def test_stream_interval_join_equals_batch(spark, tmp_path):
     want = [(f"o{i}", base + i * 1000 + d) for i in range(1, 9) for d in (-2000, 0, 5000)]
     g = rows_of(got, "order_id", "status_ms")
     assert set(want) - set(g) == set() and set(g) - set(want) == set(), (sorted(set(want) - set(g)), sorted(set(g) - set(want)))
+
+
+def test_stream_late_routing_equals_batch_with_one_reading_per_batch(spark, tmp_path):
+    from riverbed.streaming.jobs import late_split_stream, read_batches
+    base = 1_772_323_200_000
+    times = [1000, 9000, 1100, 6500, 12000, 7000, 9500, 3000]
+    rows = [("s1" if i % 2 else "s2", float(i), base + t, i + 1) for i, t in enumerate(times)]
+    for r in rows:
+        spark.createDataFrame([r], SENSORS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/src")
+        time.sleep(0.02)
+    late_split_stream(spark, f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ck")
+    got = sorted(r.arrival_seq for r in read_batches(spark, f"{tmp_path}/out/late").collect())
+    on_time = read_batches(spark, f"{tmp_path}/out/on_time").count()
+    write(spark, str(tmp_path), "sensor_readings", rows, SENSORS)
+    _, late = sensors.late_split(spark, str(tmp_path))
+    assert got == sorted(r.arrival_seq for r in late.collect())
+    assert len(got) + on_time == len(rows)
