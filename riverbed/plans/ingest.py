@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.parsing import parse_csv_order_line, parse_order_payload
 from riverbed.sources.files import LINE_COLUMNS
+from riverbed.sinks.outputs import computed_once, output_dir, routed_outputs
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TOPIC_COLUMNS, distinct_messages
 
@@ -32,9 +33,16 @@ def parse_csv_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def csv_order_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of every valid landed CSV order line."""
-    return parse_csv_orders(csv_lines(spark, root))[0]
+def csv_order_scan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of every valid landed CSV order line; invalid lines go to a
+    quarantine output.  Both are written from one parse; returns the typed
+    rows read back."""
+    parsed = computed_once(parse_csv_order_line(csv_lines(spark, root)))
+    paths = routed_outputs(
+        {"orders": parsed.where("ok").select("file_name", "line_no", "order_id", "customer", "amount"),
+         "quarantine": parsed.where(~F.col("ok")).select(*LINE_COLUMNS)},
+        output_dir(spark, "csv_order_scan", out_dir))
+    return spark.read.parquet(paths["orders"])
 
 
 def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -86,10 +94,14 @@ def topic_messages(spark: SparkSession, root: str) -> DataFrame:
     return distinct_messages(read_table(spark, root, "topic_records", TOPIC_COLUMNS))
 
 
-def order_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of every good order payload in the topic dump; write both
-    outputs with :func:`write_with_quarantine`."""
-    return parse_payloads(topic_messages(spark, root))[0]
+def order_payload_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of every good order payload in the topic dump, written as
+    Parquet, with bad payloads written to a dead-letter output; returns the
+    typed rows read back."""
+    good, bad = parse_payloads(computed_once(topic_messages(spark, root)))
+    paths = routed_outputs({"orders": good, "dead_letter": bad},
+                           output_dir(spark, "order_payload_ingest", out_dir))
+    return spark.read.parquet(paths["orders"])
 
 
 def relay(messages: DataFrame, prefix: str = RELAY_PREFIX) -> DataFrame:

@@ -16,6 +16,7 @@ from riverbed.operators.metrics import observed
 from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Concat, Prefix, Shift,
                                      keyed_scan, seq_chunk, time_chunk)
 from riverbed.operators.windows import count_batches, tumble_start
+from riverbed.sinks.outputs import output_dir, routed_outputs
 from riverbed.sources.tables import distinct_arrivals, read_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "amount", "order_ms", "arrival_seq"]
@@ -103,9 +104,12 @@ def first_received(df: DataFrame, key: str = "order_id", seq: str = "arrival_seq
             .select(*df.columns))
 
 
-def order_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Orders without replays and resends: the first received row per order id."""
-    return first_received(orders(spark, root))
+def order_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Orders without replays and resends: the first received row per order
+    id, written as the deduplicated table and returned read back."""
+    paths = routed_outputs({"orders": first_received(orders(spark, root))},
+                           output_dir(spark, "order_dedup", out_dir))
+    return spark.read.parquet(paths["orders"])
 
 
 def arrival_sequence_times(spark: SparkSession, root: str, start_ms: int = 1000,

@@ -16,6 +16,7 @@ from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Prefix, Shift, ke
                                      seq_chunk, time_chunk)
 from riverbed.operators.sketches import quantiles
 from riverbed.operators.windows import sessionize, sliding_starts, tumble_start
+from riverbed.sinks.outputs import computed_once, output_dir, routed_outputs
 from riverbed.sources.tables import distinct_arrivals, read_table
 
 SENSOR_COLUMNS = ["sensor_id", "temperature", "reading_ms", "arrival_seq"]
@@ -69,10 +70,13 @@ def sensor_windows(spark: SparkSession, root: str, size_ms: int = 3000,
 
 def sensor_window_report(spark: SparkSession, root: str, size_ms: int = 3000,
                          slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
-                         chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
-    """Tumbling, sliding and session windows per sensor, tagged by ``kind``."""
+                         chunk_ms: int = TIME_CHUNK_MS, out_dir: str | None = None) -> DataFrame:
+    """Tumbling, sliding and session windows per sensor, each written to its
+    own output folder; returns the three read back, tagged by ``kind``."""
     parts = sensor_windows(spark, root, size_ms, slide_size_ms, slide_ms, gap_ms, chunk_ms)
-    return parts["tumbling"].unionByName(parts["sliding"]).unionByName(parts["session"])
+    paths = routed_outputs(parts, output_dir(spark, "sensor_window_report", out_dir))
+    back = [spark.read.parquet(paths[k]) for k in ("tumbling", "sliding", "session")]
+    return back[0].unionByName(back[1]).unionByName(back[2])
 
 
 def with_watermark(spark: SparkSession, root: str, delay_ms: int,
@@ -99,7 +103,7 @@ def late_split(spark: SparkSession, root: str, size_ms: int = 3000, delay_ms: in
         .withColumn("window_start_ms", tumble_start("reading_ms", size_ms))
     is_late = F.coalesce(F.col("window_start_ms") + F.lit(size_ms) <= F.col("watermark_ms"),
                          F.lit(False))
-    tagged = wm.withColumn("_late", is_late)
+    tagged = computed_once(wm.withColumn("_late", is_late))
     main = (tagged.where(~F.col("_late") & F.col("temperature").isNotNull())
             .groupBy("sensor_id", "window_start_ms")
             .agg(F.avg("temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("n"))
@@ -111,15 +115,15 @@ def late_split(spark: SparkSession, root: str, size_ms: int = 3000, delay_ms: in
 
 
 def sensor_late_data_job(spark: SparkSession, root: str, size_ms: int = 3000,
-                         delay_ms: int = 2000, chunk_size: int = SEQ_CHUNK) -> DataFrame:
-    """Main output of :func:`late_split`; write both with :func:`write_late_split`."""
-    return late_split(spark, root, size_ms, delay_ms, chunk_size)[0]
-
-
-def write_late_split(main: DataFrame, late: DataFrame, out_dir: str) -> None:
-    """Write the on-time window averages and the late readings to separate folders."""
-    main.write.mode("overwrite").parquet(f"{out_dir}/windows")
-    late.write.mode("overwrite").parquet(f"{out_dir}/late")
+                         delay_ms: int = 2000, chunk_size: int = SEQ_CHUNK,
+                         out_dir: str | None = None) -> DataFrame:
+    """Window averages over on-time readings and the late readings, written
+    to separate outputs (``windows`` and ``late``) from one computation of
+    the watermark; returns the window averages read back."""
+    main, late = late_split(spark, root, size_ms, delay_ms, chunk_size)
+    paths = routed_outputs({"windows": main, "late": late},
+                           output_dir(spark, "sensor_late_data_job", out_dir))
+    return spark.read.parquet(paths["windows"])
 
 
 def sensor_windows_allowed_lateness(spark: SparkSession, root: str, size_ms: int = 3000,
@@ -158,9 +162,18 @@ def sensor_running_stats(spark: SparkSession, root: str,
 
 
 def sensor_jump_alerts(spark: SparkSession, root: str, threshold: float = 10.0,
-                       chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+                       chunk_ms: int = TIME_CHUNK_MS, out_dir: str | None = None) -> DataFrame:
     """Readings whose temperature differs from the sensor's previous reading
-    (in event-time order) by more than ``threshold``."""
+    (in event-time order) by more than ``threshold``, written to their own
+    alert output and returned read back."""
+    alerts = jump_alerts(spark, root, threshold, chunk_ms)
+    path = routed_outputs({"alerts": alerts}, output_dir(spark, "sensor_jump_alerts", out_dir))
+    return spark.read.parquet(path["alerts"])
+
+
+def jump_alerts(spark: SparkSession, root: str, threshold: float = 10.0,
+                chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """The jump alerts as a DataFrame (see :func:`sensor_jump_alerts`)."""
     df = readings(spark, root).where(F.col("temperature").isNotNull())
     prev = keyed_scan(df, ["sensor_id"], ["reading_ms", "arrival_seq"],
                       [Shift("prev_temperature", F.col("temperature"), -1)],

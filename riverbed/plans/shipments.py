@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.joins import interval_join, window_join
 from riverbed.sinks.keyed_table import KeyedTable
+from riverbed.sinks.outputs import output_dir, routed_outputs
 from riverbed.sources.tables import distinct_arrivals, read_table
 
 SHIPMENT_COLUMNS = ["order_id", "status", "status_ms"]
@@ -66,7 +67,7 @@ def order_fulfillment_latency(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("_deliv") - F.col("order_ms")).alias("deliver_delay_ms"))
 
 
-def shipment_orphans(spark: SparkSession, root: str) -> DataFrame:
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct shipment rows whose order id never appears in the order feed,
     with how many copies of each row there are."""
     order_ids = read_table(spark, root, "order_events", ["order_id"]).distinct()
@@ -75,6 +76,13 @@ def shipment_orphans(spark: SparkSession, root: str) -> DataFrame:
     return grouped.join(order_ids, "order_id", "left_anti")
 
 
+def shipment_orphans(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Orphan shipment rows quarantined to their own output, read back."""
+    paths = routed_outputs({"orphans": orphan_rows(spark, root)},
+                           output_dir(spark, "shipment_orphans", out_dir))
+    return spark.read.parquet(paths["orphans"])
+
+
 def status_events(df: DataFrame) -> DataFrame:
     """Usable status events: normalised status, null or empty ones dropped,
     one row per distinct (order_id, status, status_ms)."""

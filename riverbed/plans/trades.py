@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.scan import SEQ_CHUNK, Shift, keyed_scan, seq_chunk
 from riverbed.operators.windows import sliding_starts, tumble_start
+from riverbed.sinks.outputs import computed_once, output_dir, routed_outputs
 from riverbed.sources.tables import distinct_arrivals, read_table
 
 TRADE_COLUMNS = ["symbol", "price", "volume", "trade_ms", "arrival_seq"]
@@ -35,21 +36,14 @@ def price_changes(spark: SparkSession, root: str, alert_pct: float = 1.0,
 
 
 def trade_change_alerts(spark: SparkSession, root: str, alert_pct: float = 1.0,
-                        chunk_size: int = SEQ_CHUNK) -> DataFrame:
-    """Main output: every trade; alerts are the rows with ``is_alert``
-    (see :func:`write_change_alerts`)."""
-    return price_changes(spark, root, alert_pct, chunk_size)
-
-
-def write_change_alerts(changes: DataFrame, out_dir: str) -> None:
-    """Write all trades and, separately, the alert rows (persisted once so the
-    two outputs read one computation)."""
-    changes = changes.persist()
-    try:
-        changes.write.mode("overwrite").parquet(f"{out_dir}/trades")
-        changes.where("is_alert").write.mode("overwrite").parquet(f"{out_dir}/alerts")
-    finally:
-        changes.unpersist()
+                        chunk_size: int = SEQ_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """Every trade with its change (main output) and, separately, the alert
+    rows; both written from one computation.  Returns the main output read
+    back."""
+    changes = computed_once(price_changes(spark, root, alert_pct, chunk_size))
+    paths = routed_outputs({"trades": changes, "alerts": changes.where("is_alert")},
+                           output_dir(spark, "trade_change_alerts", out_dir))
+    return spark.read.parquet(paths["trades"])
 
 
 def trade_ohlc_bars(spark: SparkSession, root: str, bar_ms: int = 60_000) -> DataFrame:
