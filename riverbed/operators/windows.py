@@ -39,7 +39,7 @@ def with_sliding_window(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int,
 
 def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap_ms: int,
                chunk: Column, name: str = "session_start_ms",
-               dedupe_on: list[str] | None = None) -> DataFrame:
+               dedupe_on: list[str] | None = None, number: str | None = None) -> DataFrame:
     """Tag each row with the start time of its session.
 
     A session is a maximal run of a key's rows, in ``order`` (which starts
@@ -51,7 +51,8 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
     from its sorted times; copies do not change any of them), the summaries
     are scanned per key to give each chunk the last time before it and the
     session start in force when it begins, and the rows finish with a lag and
-    a running maximum inside their chunk.
+    a running maximum inside their chunk.  With ``number`` set, that column
+    holds the 1-based number of the row's session within its key.
     """
     keys = list(keys)
     t = F.col(ts_ms)
@@ -67,16 +68,24 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
         lambda acc, i: F.when(
             (i <= F.size("_rb_ts")) & (F.element_at("_rb_ts", i) - F.element_at("_rb_ts", i - 1) > gap),
             F.greatest(acc, F.element_at("_rb_ts", i))).otherwise(acc))
+    inner_n = F.aggregate(
+        F.sequence(F.lit(2), F.greatest(F.size("_rb_ts"), F.lit(2))), F.lit(0).cast("long"),
+        lambda acc, i: acc + F.when(
+            (i <= F.size("_rb_ts")) & (F.element_at("_rb_ts", i) - F.element_at("_rb_ts", i - 1) > gap),
+            F.lit(1)).otherwise(F.lit(0)))
     per_key = Window.partitionBy(KEY).orderBy(CHUNK)
     chunks = times.select(KEY, CHUNK, "_rb_first", "_rb_last", inner.alias("_rb_inner"),
+                          inner_n.alias("_rb_inner_n"),
                           F.lag("_rb_last").over(per_key).alias("_rb_prev_last"))
     opens = F.when(F.col("_rb_prev_last").isNull()
                    | (F.col("_rb_first") - F.col("_rb_prev_last") > gap), F.col("_rb_first"))
-    chunks = chunks.withColumn("_rb_max_start", F.greatest(opens, F.col("_rb_inner")))
+    chunks = chunks.withColumn("_rb_max_start", F.greatest(opens, F.col("_rb_inner"))) \
+        .withColumn("_rb_starts", F.col("_rb_inner_n") + F.when(opens.isNotNull(), 1).otherwise(0))
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         KEY, CHUNK, "_rb_prev_last",
-        F.max("_rb_max_start").over(per_key.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_rb_carry_start"))
+        F.max("_rb_max_start").over(before).alias("_rb_carry_start"),
+        F.coalesce(F.sum("_rb_starts").over(before), F.lit(0)).alias("_rb_carry_n"))
 
     base = keyed.drop(*keys).repartition(F.col(KEY), F.col(CHUNK))
     if dedupe_on:
@@ -85,12 +94,16 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
     rows = base.join(carry, [KEY, CHUNK])
     prev = F.coalesce(F.lag(t).over(in_chunk), F.col("_rb_prev_last"))
     rows = rows.withColumn("_rb_cand", F.when(prev.isNull() | (t - prev > gap), t))
-    start = F.greatest(F.col("_rb_carry_start"),
-                       F.max("_rb_cand").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    run = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    start = F.greatest(F.col("_rb_carry_start"), F.max("_rb_cand").over(run))
     out = rows.withColumn(name, start)
+    extra = [name]
+    if number:
+        out = out.withColumn(number, F.col("_rb_carry_n") + F.count("_rb_cand").over(run))
+        extra.append(number)
     for k in keys:
         out = out.withColumn(k, F.col(KEY)[k])
-    return out.select(*df.columns, name)
+    return out.select(*df.columns, *extra)
 
 
 def count_batches(df: DataFrame, keys: list[str], order: list[str], n: int, chunk: Column,

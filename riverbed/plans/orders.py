@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.event_time import arrival_times, processing_time, watermark_before
 from riverbed.operators.metrics import observed
-from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Concat, Prefix, Shift,
-                                     keyed_scan, seq_chunk, time_chunk)
-from riverbed.operators.windows import count_batches, tumble_start
+from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Concat, Prefix, keyed_scan,
+                                     seq_chunk, time_chunk)
+from riverbed.operators.windows import count_batches, sessionize, tumble_start
 from riverbed.sinks.outputs import output_dir, routed_outputs
 from riverbed.sources.tables import distinct_arrivals, read_table
 
@@ -196,18 +196,16 @@ def customer_every_n_totals(spark: SparkSession, root: str, n: int = 2,
 def customer_expiring_totals(spark: SparkSession, root: str, ttl_ms: int = 3_600_000,
                              chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
     """Running total per customer that restarts from zero after more than
-    ``ttl_ms`` without an order (events in order-time order)."""
-    df = orders(spark, root, ["customer_id", "amount", "order_ms", "arrival_seq"])
+    ``ttl_ms`` without an order (events in order-time order).
+
+    Segments are sessions with gap ``ttl_ms``: the sessionizer numbers them,
+    then one scan per (customer, segment) gives the running total."""
+    df = distinct_arrivals(orders(spark, root, ["customer_id", "amount", "order_ms", "arrival_seq"]))
     order = ["order_ms", "arrival_seq"]
     chunk = time_chunk("order_ms", chunk_ms)
-    prev = keyed_scan(df, ["customer_id"], order, [Shift("_prev_ms", F.col("order_ms"), -1)],
-                      chunk, ["arrival_seq"])
-    flagged = prev.withColumn(
-        "_new", (F.col("_prev_ms").isNull()
-                 | (F.col("order_ms") - F.col("_prev_ms") > F.lit(ttl_ms))).cast("int"))
-    seg = keyed_scan(flagged, ["customer_id"], order,
-                     [Prefix("segment_no", "sum", F.col("_new"))], chunk)
-    tot = keyed_scan(seg, ["customer_id", "segment_no"], order,
+    seg = sessionize(df, ["customer_id"], "order_ms", order, ttl_ms, chunk,
+                     name="_seg_start", number="segment_no")
+    tot = keyed_scan(seg.drop("_seg_start"), ["customer_id", "segment_no"], order,
                      [Prefix("running_total", "sum", F.col("amount"))], chunk)
     return tot.select("customer_id", "arrival_seq",
                       F.col("segment_no").cast("long").alias("segment_no"),
