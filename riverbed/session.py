@@ -77,9 +77,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``riverbed`` importable in the Python workers of this session.
 
     Jobs that run Python inside tasks (grouped pandas functions, stateful
-    stream processors, lookups) refer to functions of this package.  On a
-    cluster, ship it with ``--py-files``; when it is not importable there,
-    this adds a zip of the package to the session once.
+    stream processors, lookups) refer to functions of this package.  This
+    zips the package on the driver's own disk and adds it to the session
+    once; Spark serves the file from there to every executor.
     """
     import importlib.util
     import os
@@ -89,12 +89,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="riverbed-pkg-") if sc.master.startswith("local") \
-        else new_run_dir(spark, "package")
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, "riverbed.zip")
+    path = os.path.join(tempfile.mkdtemp(prefix="riverbed-pkg-"), "riverbed.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
