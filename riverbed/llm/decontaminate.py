@@ -42,6 +42,13 @@ def grams(text: bytes) -> np.ndarray:
     return np.ndarray((n,), "<u8", text, 0, (1,)).copy() if n else np.zeros(0, np.uint64)
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and how often each occurs."""
+    values = np.sort(values)
+    start = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[start], np.diff(np.append(start, len(values)))
+
+
 @dataclass
 class Passages:
     """Benchmark passages with an index of their q-grams."""
@@ -53,7 +60,7 @@ class Passages:
         self.size = np.array([len(t) for t in self.texts])
         self.budget = (self.size * ERROR_RATE).astype(int)
         self.least = self.size + 1 - Q * (self.budget + 1)
-        self.step = int(2 * self.budget.max() + 2)
+        self.step = 2 * self.budget + 2
         codes = [grams(t) for t in self.texts]
         item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         at = np.concatenate([np.arange(len(c)) for c in codes])
@@ -78,22 +85,27 @@ class Passages:
         n = self.count[found]
         entry = np.repeat(self.first[found] - np.cumsum(n) + n, n) + np.arange(n.sum())
         item = self.item[entry]
-        band = (np.repeat(at, n) - self.at[entry]) // self.step + 2
-        key = np.concatenate([band, band - 1]) * len(self.ids) + np.concatenate([item, item])
-        key.sort()
-        start = np.flatnonzero(np.diff(key, prepend=-1))
-        total = np.diff(np.append(start, len(key)))
-        band, item = np.divmod(key[start], len(self.ids))
-        full = total >= self.least[item]
-        return [(int(i), int(b - 2) * self.step) for b, i in zip(band[full], item[full], strict=True)]
-
-
-def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, anchored: bool = False) -> tuple[int, int]:
+        diagonal = np.repeat(at, n) - self.at[entry]
+        band = (diagonal + self.size.max()) // self.step[item] + 1
+        hits = np.concatenate([band, band - 1]) * len(self.ids) + np.concatenate([item, item])
+        key, total = counted(hits)
+        key = key[total >= self.least[key % len(self.ids)]]
+        if len(key):
+            # Frequent q-grams meet many times; each place in the passage counts once.
+            on = np.flatnonzero(np.isin(hits, key))
+            places, _ = counted(hits[on] * self.size.max() + self.at[entry[on % len(entry)]])
+            key, total = counted(places // self.size.max())
+        band, item = np.divmod(key, len(self.ids))
+        full = total[:len(key)] >= self.least[item]
+        return [(int(i), int((b - 1) * self.step[i] - self.size.max())) for b, i in zip(band[full], item[full], strict=True)]
+
+
+def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, budget: int, anchored: bool = False) -> tuple[int, int]:
     """Fewest edits of the passage against text on diagonals ``low`` to
     ``low + width``, and where in the text that match ends.
 
     The match may start anywhere on the band, or only on its first diagonal if
-    ``anchored``.
+    ``anchored``.  A band that is over ``budget`` everywhere is left early.
     """
     at = np.arange(width + 1)
     padded = np.zeros(len(passage) + width + 1, np.int16) - 1
@@ -105,6 +117,8 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, anchored:
         new = cost + (padded[i:i + width + 1] != c)
         new[:-1] = np.minimum(new[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(new - at) + at
+        if i % 8 == 7 and cost.min() > budget:
+            break
     best = int(cost.argmin())
     return int(cost[best]), low + best + len(passage)
 
@@ -112,17 +126,17 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, anchored:
 def occurrences(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     """(passage, start, end, edits) of each benchmark passage in a folded text."""
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    overlap = int(passages.size.max()) + 4 * passages.step
+    overlap = int((passages.size + 4 * passages.step).max())
     for at in range(0, max(1, len(text)), PIECE):
         piece = text[at:at + PIECE + overlap]
         chars = np.frombuffer(piece, np.uint8).astype(np.int16)
         for item, low in passages.bands(piece):
             passage = np.frombuffer(passages.texts[item], np.uint8).astype(np.int16)
-            edits, end = align(passage, chars, low, 2 * passages.step)
+            edits, end = align(passage, chars, low, 2 * int(passages.step[item]), int(passages.budget[item]))
             if edits <= passages.budget[item] and end <= len(piece) + edits:
                 end = min(end, len(piece))
                 budget = int(passages.budget[item])
-                _, back = align(passage[::-1], chars[:end][::-1], 0, budget, anchored=True)
+                _, back = align(passage[::-1], chars[:end][::-1], 0, budget, len(passage), anchored=True)
                 hit = (edits, at + max(0, end - back), at + end)
                 # One match can reach the bound in two bands and two pieces.
                 near = next((k for k in found if k[0] == item and abs(k[1] - hit[2]) <= budget), (item, hit[2]))

@@ -54,7 +54,7 @@ def test_equals_plain_search(spark):
 
 def test_band_alignment_counts_edits():
     a, b = (np.frombuffer(x, np.uint8).astype(np.int16) for x in (b"kitten sits", b"...sitting sits"))
-    assert d.align(a, b, 0, 8)[0] == plain_edits(b"kitten sits", b"...sitting sits")
+    assert d.align(a, b, 0, 8, 11)[0] == plain_edits(b"kitten sits", b"...sitting sits")
 
 
 def test_odd_rows(spark):
