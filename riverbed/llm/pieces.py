@@ -271,7 +271,7 @@ def sample(texts: list[str], keys: list[int], lattice: Lattice, samples: int) ->
     units = [UNIT.findall(" " + t) if t else [] for t in texts]
     if lattice.nodes > KEPT_NODES:
         lattice.clear()
-    lattice.add({u for found in units for u in found} - lattice.start.keys())
+    lattice.add({u for found in units for u in found if u not in lattice.start})
     nodes = [np.array([lattice.start[u] for u in found], np.int64) for found in units]
     seeds = [np.uint64(k) + (np.arange(len(n), dtype=np.uint64) << np.uint64(8)) for k, n in zip(keys, nodes, strict=True)]
     searches: list[Search] = []

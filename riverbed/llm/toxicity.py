@@ -71,8 +71,9 @@ class Lexicon:
         known, odds = self.words[fold], self.odds[fold]
         if len(known) > 500_000:
             known.clear()
-        for w in set(words) - known.keys():
-            known[w] = max((odds.get(t, 0.0) for t in terms(w)), default=0.0)
+        for w in words:
+            if w not in known:
+                known[w] = max(odds.get(t, 0.0) for t in terms(w))
         return np.fromiter(map(known.__getitem__, words), float, len(words))
 
 
