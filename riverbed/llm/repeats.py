@@ -35,7 +35,8 @@ from riverbed.session import ship_package
 from riverbed.sources.tables import read_table
 
 LENGTH = 200
-# Bytes that a trigger looks at; one position in 64 is one on average.
+# Bytes that a trigger looks at; one position in 32 is one on average, so that
+# nearly every string of 200 bytes holds a whole phrase.
 TRIGGER = 8
 # Bytes of text in a chunk, and of all text per bucket of hashes.
 CHUNK_BYTES, BUCKET_BYTES = 1_000_000, 8_000_000
@@ -55,7 +56,7 @@ class Parse:
         self.data, self.length = data, length
         n = len(data)
         codes = np.ndarray((max(0, n - TRIGGER + 1),), "<u8", data, 0, (1,)) if n >= TRIGGER else np.zeros(0, np.uint64)
-        cuts = np.flatnonzero(codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58) == 0)
+        cuts = np.flatnonzero(codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(59) == 0)
         led = len(cuts) > 0 and cuts[0] == 0
         self.starts = cuts if led else np.append(0, cuts)
         self.ends = np.append(self.starts[1:], n)
@@ -69,12 +70,14 @@ class Parse:
             full = [i for i in inner if b[i] + length - 1 <= n]
             self.reach[full] = np.fromiter(map(xxh64_intdigest, [data[a[i]:b[i] + length - 1] for i in full], repeat(2)), np.uint64, len(full))
 
-    def open(self, alone: np.ndarray, settled: np.ndarray) -> np.ndarray:
-        """Starts of strings to compare one by one: not in ``settled`` phrases, and
-        without a phrase that stands ``alone``."""
+    def open(self, alone: np.ndarray, settled: np.ndarray, tied: np.ndarray) -> np.ndarray:
+        """Starts of strings to compare one by one: not in ``settled`` phrases,
+        without a phrase that stands ``alone``, and from phrases ``tied`` to the
+        next one only those that end before it does."""
         after = np.where(alone, self.ends + TRIGGER, FAR)
         after = np.append(np.minimum.accumulate(after[::-1])[::-1][1:], FAR)
         last = np.minimum(np.minimum(self.ends, len(self.data) - self.length + 1), after - self.length)
+        last = np.where(tied, np.minimum(last, np.append(self.ends[1:], FAR) + np.array([TRIGGER - self.length])), last)
         count = np.where(settled, 0, np.maximum(last - self.starts, 0))
         return np.repeat(self.starts - np.cumsum(count) + count, count) + np.arange(count.sum())
 
@@ -96,24 +99,24 @@ def _message(chunk: int, keys: np.ndarray, buckets: int) -> pa.Table:
     cuts = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) << np.uint64(65 - buckets.bit_length()))
     ends = np.append(cuts[1:], len(keys))
     some = np.flatnonzero(ends > cuts)
-    many = (count > 1).astype(np.uint8)
+    many = count.astype(np.uint32)
     return pa.table({"chunk": np.full(len(some), chunk), "bucket": some.astype(np.int32),
                      "keys": pa.array([keys[cuts[b]:ends[b]].tobytes() for b in some], pa.binary()),
                      "many": pa.array([many[cuts[b]:ends[b]].tobytes() for b in some], pa.binary())})
 
 
 def _answer(step: int):
-    """Per key of a bucket: 0 if it occurs once, 1 in the first chunk that has it, else 2."""
+    """Per key of a bucket, twice the number of its places, plus one in the first chunk that has it."""
     def of(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("chunk")
         parts = [np.frombuffer(k, np.uint64) for k in bucket.column("keys").to_pylist()]
-        many = np.frombuffer(b"".join(bucket.column("many").to_pylist()), np.uint8)
+        many = np.frombuffer(b"".join(bucket.column("many").to_pylist()), np.uint32)
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        total = np.add.reduceat(many[order].astype(np.int64) + 1, first)
-        flags = np.repeat(np.where(total > 1, 2, 0), np.diff(np.append(first, len(keys)))).astype(np.uint8)
-        flags[first] = total > 1
+        total = np.minimum(np.add.reduceat(many[order].astype(np.int64), first), 2 ** 31 - 1)
+        flags = np.repeat(2 * total, np.diff(np.append(first, len(keys)))).astype(np.uint32)
+        flags[first] += 1
         back = np.empty_like(flags)
         back[order] = flags
         ends = np.cumsum([len(p) for p in parts])
@@ -125,9 +128,9 @@ def _answer(step: int):
 def _flags(answers: pa.Table, step: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The answer for each key, and whether the key stands there for the first time in the chunk."""
     rows = sorted((b, f) for s, b, f in zip(*(answers.column(c).to_pylist() for c in ("step", "bucket", "flags")), strict=True) if s == step)
-    flags = np.frombuffer(b"".join(f for _, f in rows), np.uint8)
+    flags = np.frombuffer(b"".join(f for _, f in rows), np.uint32)
     _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-    return flags[at] if len(keys) else np.zeros(0, np.uint8), first[at] == np.arange(len(keys))
+    return flags[at] if len(keys) else flags, first[at] == np.arange(len(keys))
 
 
 def _phrase_keys(parses: list[Parse]) -> np.ndarray:
@@ -143,13 +146,15 @@ def _open_strings(parses: list[Parse], answers: pa.Table) -> Iterator[tuple[np.n
         found = []
         for keys in (p.phrase, p.reach):
             has = np.flatnonzero(keys)
-            flag, new = np.zeros(len(keys), np.uint8), np.zeros(len(keys), bool)
+            flag, new = np.zeros(len(keys), np.uint32), np.zeros(len(keys), bool)
             flag[has], new[has] = flags[at:at + len(has)], first[at:at + len(has)]
             at += len(has)
             found += [flag, new]
         phrase, _, reach, new = found
-        stands_in = (reach == 1) & new
-        yield reach > 0, p.open((p.phrase > 0) & (phrase == 0), (reach > 0) & ~stands_in)
+        settled, stands_in = reach > 3, (reach & 1 > 0) & new
+        # If the next phrase occurs only in this setting, no string outside it can match one that holds both.
+        tied = settled & (np.append(phrase[1:], 0) >> 1 == reach >> 1)
+        yield settled, p.open((p.phrase > 0) & (phrase < 4), settled & ~stands_in, tied)
 
 
 def removed_bytes(repeated: np.ndarray, length: int) -> np.ndarray:
@@ -190,7 +195,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
         flags, _ = _flags(answers, 2, np.concatenate([p.strings(starts) for p, (_, starts) in zip(parses, found, strict=True)]))
         rows, at = [], 0
         for doc, p, (settled, starts) in zip(ids, parses, found, strict=True):
-            own = flags[at:at + len(starts)] > 0
+            own = flags[at:at + len(starts)] > 3
             at += len(starts)
             if not own.any() and not settled.any():
                 rows.append((doc, len(p.data), 0, 0, hashlib.sha256(p.data).hexdigest()))
