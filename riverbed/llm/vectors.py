@@ -34,7 +34,7 @@ CLUSTER_ROWS = 2048
 SAMPLE_ROWS = 20_000
 # A vector also joins clusters whose border is this near; two linked vectors lie
 # 0.2 apart, of which a border sees 0.025 on average in 64 dimensions.
-OVERLAP = 0.1
+OVERLAP = 0.08
 # One in this many lookups is audited against all vectors of its cluster.
 AUDIT = 20
 MEMBER = "label string, cluster int, part int, id long, n long, unit array<double>, member boolean, query boolean"
@@ -54,11 +54,12 @@ def units(vectors: list) -> list[np.ndarray | None]:
 def prune(x: np.ndarray, points: np.ndarray, near: np.ndarray) -> np.ndarray:
     """For each point, up to ``DEGREE`` of its candidates ``near`` (-1: none),
     closest first, without those that a kept one is much closer to."""
-    gap = np.where(near < 0, np.inf, 1 - np.einsum("pcd,pd->pc", x[near], x[points]))
+    gap = np.where(near < 0, np.inf, 1 - (x[near] @ x[points][:, :, None])[:, :, 0])
     gap[near == points[:, None]] = np.inf
     order = np.argsort(gap, axis=1)
     near, gap = np.take_along_axis(near, order, 1), np.take_along_axis(gap, order, 1)
-    between = 1 - np.einsum("pcd,ped->pce", x[near], x[near])
+    near_x = x[near]
+    between = 1 - near_x @ near_x.transpose(0, 2, 1)
     kept = np.full((len(points), DEGREE), -1)
     row, left = np.arange(len(points)), gap.copy()
     for k in range(DEGREE):
@@ -124,18 +125,21 @@ def build(x: np.ndarray) -> np.ndarray:
                 to = room[0] if room else order[:at][held[order[:at]].argmin()]
                 graph[to, DEGREE + held[to]] = p
                 held[to] += 1
-        back, source = graph[new, :DEGREE].ravel(), np.repeat(new, DEGREE)
-        back, source = back[back >= 0], source[back >= 0]
-        by = np.argsort(back, kind="stable")
-        back, source = back[by], source[by]
-        points, first, count = np.unique(back, return_index=True, return_counts=True)
-        # A popular vector weighs its new neighbours in rounds of a bounded number.
-        for a in range(0, int(count.max(initial=0)), BEAM):
-            on = count > a
-            column = first[on, None] + a + np.arange(BEAM)
-            extra = np.where(np.arange(BEAM) + a < count[on, None], source[np.minimum(column, len(source) - 1)], -1)
-            graph[points[on], :DEGREE] = prune(x, points[on], np.hstack([graph[points[on], :DEGREE], extra]))
         at += len(new)
+    # Links back: each vector weighs those that chose it against its own choice.
+    back, source = graph[:, :DEGREE].ravel(), np.repeat(np.arange(n), DEGREE)
+    back, source = back[back >= 0], source[back >= 0]
+    by = np.argsort(back, kind="stable")
+    back, source = back[by], source[by]
+    points, first, count = np.unique(back, return_index=True, return_counts=True)
+    # A popular vector weighs its new neighbours in rounds of a bounded number.
+    for a in range(0, int(count.max(initial=0)), BEAM):
+        on = count > a
+        column = first[on, None] + a + np.arange(BEAM)
+        extra = np.where(np.arange(BEAM) + a < count[on, None], source[np.minimum(column, len(source) - 1)], -1)
+        for part in np.array_split(np.arange(on.sum()), -(-on.sum() // 512)):
+            who = points[on][part]
+            graph[who, :DEGREE] = prune(x, who, np.hstack([graph[who, :DEGREE], extra[part]]))
     return graph
 
 
