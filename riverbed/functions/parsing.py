@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # One CSV field: a double-quoted field with "" for a quote inside, or an
 # unquoted field without commas or quotes whose inner spaces sit between
 # other characters (padding spaces belong to the separators, so the pattern
-# has one way to match and never backtracks).
-_FIELD = r'"(?:[^"]|"")*"|[^," ]*(?: +[^," ]+)*'
+# has one way to match).  The repeats are possessive: they run as loops, while
+# plain ones recurse once per repeat and overflow the stack on long fields.
+_FIELD = r'"(?:[^"]++|"")*+"|[^," ]*+(?: ++[^," ]++)*+'
 _LINE3 = rf'^ *({_FIELD}) *, *({_FIELD}) *, *({_FIELD}) *$'
 _DECIMAL = r'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'
 
@@ -63,9 +64,13 @@ def parse_csv_order_line(df: DataFrame, line: str = "line",
 def parse_order_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """Add ``ok`` for a JSON order payload: an object with a string ``order``
     and a non-null number ``amount`` fitting DECIMAL(10,2), no repeated field
-    names (the JSON parser rejects those).  The payload is parsed once, as a
-    VARIANT column."""
-    staged = df.withColumn("_rb_v", F.try_parse_json(F.col(value)))
+    names (the JSON parser rejects those), and nothing after it.
+
+    The parser ignores text after a value, so the payload is parsed inside an
+    array and inside an object; no text after it can close both."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
+    staged = df.withColumn("_rb_v", F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "variant")))
     v = F.col("_rb_v")
     staged = staged.withColumn("_rb_kind", F.schema_of_variant(v)) \
         .withColumn("_rb_order_t", F.schema_of_variant(F.try_variant_get(v, "$.order", "variant"))) \

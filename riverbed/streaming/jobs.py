@@ -23,6 +23,7 @@ from riverbed.plans.ingest import parse_csv_orders
 from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
 from riverbed.session import RECOMMENDED_CONF
 from riverbed.sinks.keyed_table import KeyedTable
+from riverbed.sinks.outputs import computed_once
 from riverbed.sources.files import lines_of_files
 from riverbed.streaming.event_time import with_event_time
 from riverbed.streaming.stateful import STATE_NAME, running_totals, sum_changelog_stream
@@ -46,12 +47,10 @@ def read_order_stream(spark: SparkSession, source: str, max_files: int = 1) -> D
             .parquet(source))
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 900) -> StreamingQuery:
-    """Process everything available, then stop; fail on error or timeout."""
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Process everything available, however long it takes, then stop; fail on error."""
     q = writer.trigger(availableNow=True).start()
-    if not q.awaitTermination(timeout_s):
-        q.stop()
-        raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q
@@ -95,37 +94,62 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
+def not_in_earlier_batches(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """``df`` without copies, and without events that batches before
+    ``batch_id`` left under ``folder``.
+
+    Events are told apart by their own position, so they may arrive in any
+    order.  Only the positions are read, and of those only the files whose
+    range meets the batch's.
+    """
+    fresh = computed_once(df.dropDuplicates(["arrival_seq"]))
+    low, high = fresh.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    if batch_id == 0 or low is None:
+        return fresh
+    schema = T.StructType([T.StructField("arrival_seq", T.LongType()), T.StructField("batch_id", T.LongType())])
+    seen = df.sparkSession.read.schema(schema).option("basePath", folder).parquet(f"{folder}/batch_id=*") \
+        .where((F.col("batch_id") < batch_id) & F.col("arrival_seq").between(low, high))
+    return fresh.join(seen.select("arrival_seq"), "arrival_seq", "left_anti")
+
+
+TOTALS = T.StructType([
+    T.StructField("orders", T.LongType()), T.StructField("total", T.DecimalType(18, 2)),
+    T.StructField("last_seq", T.LongType())])
 UPSERT_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("orders", T.LongType()),
-    T.StructField("total", T.DecimalType(18, 2)), T.StructField("last_seq", T.LongType())])
-
-
-def upsert_order_totals(table: KeyedTable, events: DataFrame) -> None:
-    """Merge a batch of order events into the per-customer totals table.
-
-    Events at or below a customer's stored ``last_seq`` were applied before
-    (the feed arrives in position order) and are skipped, so replaying a
-    batch is harmless."""
-    events = events.dropDuplicates(["arrival_seq"]).select("customer_id", "amount", "arrival_seq")
-
-    def combine(old: DataFrame, batch: DataFrame) -> DataFrame:
-        seen = old.select("customer_id", F.col("last_seq").alias("_seen"))
-        fresh = batch.join(seen, "customer_id", "left") \
-            .where(F.col("_seen").isNull() | (F.col("arrival_seq") > F.col("_seen")))
-        delta = fresh.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col("amount").cast("decimal(18,2)")).alias("_t"),
-            F.max("arrival_seq").alias("_s"))
-        j = old.join(delta, "customer_id", "full")
-        total = (F.when(F.col("total").isNull(), F.col("_t"))
-                 .when(F.col("_t").isNull(), F.col("total"))
-                 .otherwise(F.col("total") + F.col("_t")))
-        return j.select("customer_id",
-                        (F.coalesce("orders", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("orders"),
-                        total.cast("decimal(18,2)").alias("total"),
-                        F.greatest("last_seq", "_s").alias("last_seq"))
-
-    table.rewrite(events, combine)
+    T.StructField("customer_id", T.StringType()), *TOTALS.fields,
+    T.StructField("batch", T.LongType()), T.StructField("before", TOTALS)])
+
+
+def upsert_order_totals(table: KeyedTable, events: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of order events into the per-customer totals.
+
+    The positions each batch applied are kept beside the table, so an event
+    counts once whichever batches bring it.  Every row also keeps its values
+    from before the last batch that changed it: a batch that runs again after a
+    failure starts from those.
+    """
+    applied = f"{table.path}-applied"
+    fresh = computed_once(not_in_earlier_batches(events.select("customer_id", "amount", "arrival_seq"), applied, batch_id))
+    fresh.select("arrival_seq").write.mode("overwrite").parquet(f"{applied}/batch_id={batch_id}")
+    delta = fresh.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("_t"),
+                                             F.max("arrival_seq").alias("_s"))
+
+    def combine(old: DataFrame, delta: DataFrame) -> DataFrame:
+        now = F.struct("orders", "total", "last_seq")
+        j = old.join(delta, "customer_id", "full") \
+            .withColumn("_b", F.when(F.col("batch") == batch_id, F.col("before")).otherwise(now))
+        total = F.coalesce(F.col("_b.total") + F.col("_t"), F.col("_b.total"), F.col("_t"))
+        changed = F.struct((F.coalesce("_b.orders", F.lit(0)) + F.col("_n")).alias("orders"), total.cast("decimal(18,2)").alias("total"),
+                           F.greatest("_b.last_seq", "_s").alias("last_seq"), F.lit(batch_id).cast("long").alias("batch"), F.col("_b").alias("before"))
+        kept = F.struct("orders", "total", "last_seq", "batch", "before")
+        return j.select("customer_id", F.when(F.col("_n").isNull(), kept).otherwise(changed).alias("r")).select("customer_id", "r.*")
+
+    table.rewrite(computed_once(delta), combine)
+
+
+def read_order_totals(table: KeyedTable) -> DataFrame:
+    """Orders, total and last position per customer."""
+    return table.read().select("customer_id", "orders", "total", "last_seq")
 
 
 def stream_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
@@ -133,7 +157,7 @@ def stream_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoin
     """Keep ``table`` current by upserting each micro-batch's orders."""
     return run_available(
         read_order_stream(spark, source, max_files).writeStream
-        .foreachBatch(lambda df, _bid: upsert_order_totals(table, df))
+        .foreachBatch(lambda df, batch_id: upsert_order_totals(table, df, batch_id))
         .option("checkpointLocation", checkpoint))
 
 
@@ -170,23 +194,13 @@ def archive_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: s
                    max_rows: int, max_files: int = 1) -> StreamingQuery:
     """Archive the order stream as Parquet files of at most ``max_rows`` rows.
 
-    Each micro-batch writes its own ``batch_id=N`` folder (replays overwrite
-    it) and records the highest arrival position it saw under ``_progress``;
-    rows at or below the highest position of earlier batches are replays and
-    are not archived again."""
+    Each micro-batch writes its own ``batch_id=N`` folder, which a replay
+    overwrites.  An event that an earlier batch archived is not archived again,
+    in whatever order events arrive."""
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        prev = None
-        if batch_id > 0:  # every earlier batch left a progress marker
-            prev = (spark.read.parquet(f"{out_dir}/_progress")
-                    .where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0])
-        rows = df.dropDuplicates(["arrival_seq"])
-        if prev is not None:
-            rows = rows.where(F.col("arrival_seq") > F.lit(prev))
-        (rows.write.mode("overwrite").option("maxRecordsPerFile", max_rows)
-         .parquet(f"{out_dir}/batch_id={batch_id}"))
-        (df.agg(F.max("arrival_seq").alias("max_seq")).coalesce(1).write.mode("overwrite")
-         .parquet(f"{out_dir}/_progress/batch_id={batch_id}"))
+        (not_in_earlier_batches(df, out_dir, batch_id).select(*df.columns)
+         .write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(f"{out_dir}/batch_id={batch_id}"))
 
     return run_available(read_order_stream(spark, source, max_files).writeStream
                          .foreachBatch(write_batch).option("checkpointLocation", checkpoint))

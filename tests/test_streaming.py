@@ -96,16 +96,18 @@ def test_replayed_batch_rewrites_the_same_rows(spark, run_dir):
 
 def test_upsert_is_idempotent_and_drops_old_replays(spark, run_dir):
     rows = make_orders()
-    replay = rows[10]
+    replay, late = rows[10], rows.pop(20)
     land(spark, rows[:40], f"{run_dir}/src", 2)
     table = KeyedTable.create(spark, "t", ["customer_id"], jobs.UPSERT_SCHEMA,
                               path=None, buckets=4)
     jobs.stream_upsert(spark, f"{run_dir}/src", table, f"{run_dir}/ck")
     land(spark, rows[40:] + [replay], f"{run_dir}/src", 2)
     jobs.stream_upsert(spark, f"{run_dir}/src", table, f"{run_dir}/ck")
-    batch = spark.createDataFrame(rows[40:50], ORDERS)
-    jobs.upsert_order_totals(table, batch)  # a batch applied twice
-    got = {r.customer_id: (r.orders, r.total, r.last_seq) for r in table.read().collect()}
+    jobs.upsert_order_totals(table, spark.createDataFrame(rows[40:50], ORDERS), 9)  # events of an earlier batch
+    for _ in range(2):  # a batch that runs again after it was merged
+        jobs.upsert_order_totals(table, spark.createDataFrame([late], ORDERS), 10)
+    rows = rows + [late]
+    got = {r.customer_id: (r.orders, r.total, r.last_seq) for r in jobs.read_order_totals(table).collect()}
     df = spark.createDataFrame(rows, ORDERS)
     want = {r.customer_id: (r.n, r.t, r.s) for r in df.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("t"),
@@ -144,6 +146,17 @@ def test_archive_rolls_files_and_keeps_every_event_once(spark, run_dir):
     assert max(r["count"] for r in per_file) <= 7
 
 
+def test_upserts_and_archive_take_events_in_any_order(spark, run_dir):
+    rows = make_orders()
+    mixed = rows[45:] + rows[:15] + rows[30:45] + rows[15:30] + rows[:3]
+    land(spark, mixed, f"{run_dir}/src", 4)
+    table = KeyedTable.create(spark, "t", ["customer_id"], jobs.UPSERT_SCHEMA, buckets=2)
+    jobs.stream_upsert(spark, f"{run_dir}/src", table, f"{run_dir}/ck1")
+    assert sum(r.orders for r in table.read().collect()) == len(rows)
+    jobs.archive_stream(spark, f"{run_dir}/src", f"{run_dir}/arch", f"{run_dir}/ck2", max_rows=50)
+    assert sorted(r.arrival_seq for r in jobs.read_archive(spark, f"{run_dir}/arch").collect()) == list(range(1, 61))
+
+
 def test_landing_files_are_ingested_once(spark, run_dir):
     landing = f"{run_dir}/landing/orders"
     os.makedirs(landing)
