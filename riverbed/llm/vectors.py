@@ -88,19 +88,24 @@ def search(x: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, be
         found[own >= 0, own[own >= 0]] = 1.0
     todo = found > -2
     done = np.zeros_like(todo)
+    best = np.sort(found, axis=1)[:, -2:]
+    best = np.hstack([np.full((len(queries), max(0, beam - best.shape[1])), -2.0, np.float32), best])
     while todo.any():
-        who, at = np.nonzero(todo)
+        who, at = np.divmod(np.flatnonzero(todo), len(x))
         done |= todo
         fresh = np.zeros_like(todo)
         to = graph[at]
         real = to >= 0
         fresh[np.repeat(who, real.sum(1)), to[real]] = True
-        who, at = np.nonzero(fresh & (found == -2))
+        who, at = np.divmod(np.flatnonzero(fresh & (found == -2)), len(x))
         for a in range(0, len(who), 200_000):
             q, v = who[a:a + 200_000], at[a:a + 200_000]
             found[q, v] = np.einsum("ij,ij->i", queries[q], x[v])
-        least = np.partition(found, -beam, axis=1)[:, -beam] if beam < len(x) else np.full(len(queries), -1.5)
-        todo = ~done & (found > -2) & (found >= np.minimum(np.maximum(least, -1.5), reach)[:, None])
+        count = np.bincount(who, minlength=len(queries))
+        new = np.full((len(queries), count.max(initial=0)), -2.0, np.float32)
+        new[who, np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count)] = found[who, at]
+        best = np.partition(np.hstack([best, new]), -beam, axis=1)[:, -beam:]
+        todo = ~done & (found >= np.minimum(np.maximum(best.min(axis=1), -1.5), reach)[:, None])
     return found
 
 
