@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-from riverbed.plans import (changelog, clicks, discounts, feeds, ingest, lookups, logins, orders,
-                            sensors, shipments, text, trades)
+from riverbed.plans import (changelog, clicks, discounts, feeds, ingest, lookups, logins, order_tables,
+                            orders, polls, sensors, shipments, text, trades)
 
 JOBS = {
     # orders
@@ -68,6 +68,14 @@ JOBS = {
     "order_fulfillment_latency": shipments.order_fulfillment_latency,
     "shipment_orphans": shipments.shipment_orphans,
     "order_status_upsert": shipments.order_status_upsert,
+    "overdue_shipment_alerts": shipments.overdue_shipment_alerts,
+    # tables for reporting
+    "order_fact_table": order_tables.order_fact_table,
+    "unified_order_table": order_tables.unified_order_table,
+    # feeds as one reader took them
+    "live_order_discounts": polls.live_order_discounts,
+    "multi_feed_watermark": polls.multi_feed_watermark,
+    "feed_read_audit": polls.feed_read_audit,
     # validation
     "feed_lateness_profile": feeds.feed_lateness_profile,
     # text and ingest

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import asyncio
 import inspect
+import threading
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -13,9 +14,36 @@ from pyspark.sql import types as T
 from riverbed.session import ship_package
 
 
+async def in_thread(call: Callable, arg):
+    """Result of ``call(arg)`` run in a thread of its own.  Nobody waits for the
+    thread: when the caller gives up, a hung call is left behind."""
+    loop = asyncio.get_running_loop()
+    done = loop.create_future()
+
+    def settle(value, error) -> None:
+        if done.cancelled():
+            return
+        if error is None:
+            done.set_result(value)
+        else:
+            done.set_exception(error)
+
+    def work() -> None:
+        value = error = None
+        try:
+            value = call(arg)
+        except Exception as e:
+            error = e
+        if not loop.is_closed():
+            loop.call_soon_threadsafe(settle, value, error)
+
+    threading.Thread(target=work, daemon=True).start()
+    return await done
+
+
 def async_lookup(df: DataFrame, key: str, lookup: Callable, name: str = "rate",
                  result_type: T.DataType = T.DoubleType(), concurrency: int = 4,
-                 timeout_s: float = 5.0) -> DataFrame:
+                 timeout_s: float = 5.0, position: str | None = None) -> DataFrame:
     """Add column ``name`` = ``lookup(row[key])`` for every row.
 
     Each task keeps at most ``concurrency`` calls in flight and gives each
@@ -23,9 +51,11 @@ def async_lookup(df: DataFrame, key: str, lookup: Callable, name: str = "rate",
     task retry re-runs it, so the lookup must be safe to call again.
     ``lookup`` may be a plain function (run in a thread) or a coroutine
     function.  Calls complete in any order, but each result is matched to its
-    row, so rows keep their input order within a partition.
+    row, so rows keep their input order within a partition.  ``position`` names
+    an optional column for the place (from 1) at which a row left its partition.
     """
-    schema = T.StructType(df.schema.fields + [T.StructField(name, result_type)])
+    schema = T.StructType(df.schema.fields + [T.StructField(name, result_type)]
+                          + ([T.StructField(position, T.LongType())] if position else []))
     is_async = inspect.iscoroutinefunction(lookup)
 
     async def run_batch(keys: list) -> list:
@@ -33,16 +63,20 @@ def async_lookup(df: DataFrame, key: str, lookup: Callable, name: str = "rate",
 
         async def one(k):
             async with sem:
-                call = lookup(k) if is_async else asyncio.to_thread(lookup, k)
+                call = lookup(k) if is_async else in_thread(lookup, k)
                 return await asyncio.wait_for(call, timeout_s)
 
         return await asyncio.gather(*(one(k) for k in keys))
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent = 0
         for pdf in batches:
             values = asyncio.run(run_batch(pdf[key].tolist())) if len(pdf) else []
             out = pdf.copy()
             out[name] = values
+            if position:
+                out[position] = range(sent + 1, sent + len(pdf) + 1)
+                sent += len(pdf)
             yield out
 
     ship_package(df.sparkSession)

@@ -56,10 +56,13 @@ def orders(spark: SparkSession, root: str, columns: list[str] | None = None) ->
     return read_table(spark, root, "order_events", columns or ORDER_COLUMNS)
 
 
-def declare_orders_view(spark: SparkSession, root: str, name: str = ORDERS_VIEW) -> DataFrame:
+def declare_orders_view(spark: SparkSession, root: str, name: str = ORDERS_VIEW,
+                        only: Column | None = None) -> DataFrame:
     """Register the order feed, one row per event, as a temporary view with
-    the declared column types."""
-    df = distinct_arrivals(orders(spark, root)).select(
+    the declared column types.  ``only`` is a filter for the scan: copies are
+    equal in all columns, so it may run before they are dropped."""
+    feed = orders(spark, root)
+    df = distinct_arrivals(feed if only is None else feed.where(only)).select(
         F.col("order_id").cast("string"), F.col("customer_id").cast("string"),
         F.col("amount").cast("double"), F.col("order_ms").cast("long"),
         F.col("arrival_seq").cast("long"))
@@ -74,7 +77,7 @@ def large_orders(spark: SparkSession, root: str, threshold: float = 100.0) -> Da
 
 def order_tax_report(spark: SparkSession, root: str) -> DataFrame:
     """Orders over 100 with 8% tax and the total with tax, each rounded to cents."""
-    declare_orders_view(spark, root)
+    declare_orders_view(spark, root, only=F.col("amount") > 100)
     return spark.sql(ORDER_TAX_REPORT_SQL)
 
 

@@ -122,3 +122,22 @@ def order_status_upsert(spark: SparkSession, root: str, target: str | None = Non
     for b in range(batches):
         merge_status_batch(table, s.where(F.col("_slice") == b).drop("_slice"))
     return current_status(table.read())
+
+
+def overdue_shipment_alerts(spark: SparkSession, root: str, limit_ms: int = 18_000_000) -> DataFrame:
+    """Orders for which no shipment event came within ``limit_ms``.
+
+    An order is judged once both feeds have reached its deadline (the smaller of
+    their largest event times).  Shipment events of any status count, and an order
+    that was sent again counts as first received."""
+    o = read_table(spark, root, "order_events", ["order_id", "customer_id", "order_ms", "arrival_seq"])
+    s = read_table(spark, root, "shipment_events", ["order_id", "status_ms"])
+    reached = F.least(o.agg(F.max("order_ms")).scalar(), s.agg(F.max("status_ms")).scalar())
+    both = o.agg(F.max("order_ms")).scalar().isNotNull() & s.agg(F.max("status_ms")).scalar().isNotNull()
+    due = (o.groupBy("order_id").agg(F.min_by(F.struct("customer_id", "order_ms"), "arrival_seq").alias("o"))
+           .select("order_id", "o.*", (F.col("o.order_ms") + F.lit(limit_ms)).alias("deadline_ms"))
+           .where(both & (F.col("deadline_ms") <= reached)))
+    first = s.groupBy("order_id").agg(F.min("status_ms").alias("first_status_ms"))
+    return (due.join(first, "order_id", "left")
+            .where(F.col("first_status_ms").isNull() | (F.col("first_status_ms") > F.col("deadline_ms")))
+            .select("order_id", "customer_id", "order_ms", "deadline_ms", "first_status_ms"))
