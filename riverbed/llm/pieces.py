@@ -58,24 +58,27 @@ class Vocabulary:
         if np.array_equal(scores, np.round(scores)):
             scores = -np.log(np.argsort(np.argsort(-scores, kind="stable")) + 1.0)
         scores -= np.log(np.exp(scores).sum())
-        self.text = [b""] * n
+        text = self.text = [b""] * n
         codes = []
         for i in plain:
-            self.text[i] = model.id_to_piece(i).replace("▁", " ").encode()
+            text[i] = model.id_to_piece(i).replace("▁", " ").encode()
             code = np.zeros(1, np.uint64)
-            for byte in self.text[i]:
+            for byte in text[i]:
                 code = rolled(code, np.array([byte], np.uint8))
             codes.append(code[0])
         order = np.argsort(codes)
         self.codes, self.ids, self.scores = np.array(codes)[order], np.array(plain)[order], scores[order]
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.codes >> np.uint64(44)] = True
-        self.longest = max(map(len, self.text))
+        self.longest = max(map(len, text))
         self.bytes = np.zeros(256, np.int64)
         for i in range(n):
             if model.is_byte(i):
                 byte = int(model.id_to_piece(i)[3:5], 16)
-                self.bytes[byte], self.text[i] = i, bytes([byte])
+                self.bytes[byte], text[i] = i, bytes([byte])
+        self.spelt = np.frombuffer(b"".join(text), np.uint8)
+        self.sizes = np.array([len(t) for t in text], np.int32)
+        self.begin = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
         self.rare = float(scores.min())
 
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +88,14 @@ class Vocabulary:
         real = self.codes[which] == codes[at]
         return at[real], which[real]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that the pieces spell, without the space put before it."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int32)
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.begin[ids] - (ends - sizes), sizes)
+        at += np.arange(len(at))
+        return self.spelt[at].tobytes()[1:].decode("utf-8", "replace")
 
 
 class Lattice:
@@ -99,14 +107,22 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        # The arrays have room to spare, so new words don't move the old ones.
+        self._upto, self._log_p = np.zeros(1 << 16, np.float32), np.zeros(1 << 16, np.float32)
+        self._piece, self._to = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+        self._first = np.zeros(1 << 16, np.int64)
         self.clear()
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
-        self.nodes = 0
-        self.upto, self.log_p = np.zeros(0, np.float32), np.zeros(0, np.float32)
-        self.piece, self.to = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.first = np.zeros(1, np.int64)
+        self.nodes = self.edges = 0
+        self._show()
+
+    def _show(self) -> None:
+        """Point the public arrays at the part in use."""
+        self.upto, self.log_p = self._upto[:self.edges], self._log_p[:self.edges]
+        self.piece, self.to = self._piece[:self.edges], self._to[:self.edges]
+        self.first = self._first[:self.nodes + 1]
 
     def _edges(self, text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """Node, length, piece and score of every piece in the words; a character
@@ -139,21 +155,26 @@ class Lattice:
         text = np.frombuffer(b"".join(texts), np.uint8)
         left = np.repeat(starts + sizes, sizes) - np.arange(len(text))
         node, size, piece, score = self._edges(text, left)
-        order = np.lexsort((node, left[node]))
+        # By node, then by what is left of the word: short numbers sort in linear time.
+        order = np.argsort(node, kind="stable")
+        node, size, piece, score = node[order], size[order], piece[order], score[order]
+        remains = left[node]
+        order = np.argsort(remains.astype(np.min_scalar_type(remains.max())), kind="stable")
         after = np.zeros(len(text) + 1)
         weight = np.zeros(len(node))
-        cuts = np.append(0, np.cumsum(np.bincount(left[node])))
+        cuts = np.append(0, np.cumsum(np.bincount(remains)))
         for a, b in zip(cuts[1:], cuts[2:], strict=False):
             if a == b:
                 continue
             e = order[a:b]
-            w = score[e] + np.where(size[e] < left[node[e]], after[node[e] + size[e]], 0.0)
-            heads = np.flatnonzero(np.diff(node[e], prepend=-1))
+            at = node[e]
+            w = score[e] + np.where(size[e] < remains[e], after[at + size[e]], 0.0)
+            heads = np.flatnonzero(np.diff(at, prepend=-1))
             top = np.maximum.reduceat(w, heads)
             each = np.repeat(top, np.diff(np.append(heads, len(e))))
             total = top + np.log(np.add.reduceat(np.exp(w - each), heads))
-            after[node[e[heads]]] = total
-            weight[e] = w - after[node[e]]
+            after[at[heads]] = total
+            weight[e] = w - after[at]
         order = np.lexsort((-weight, node))
         node, weight = node[order], np.minimum(weight[order], 0.0)
         count = np.bincount(node, minlength=len(text))
@@ -162,11 +183,12 @@ class Lattice:
         upto = p - np.repeat(np.append(0, p)[first], count)
         upto[first + count - 1] = 2.0
         to = np.where(size[order] < left[node], node + size[order] + self.nodes, END)
-        edges = len(self.upto)
-        self.upto, self.log_p = np.append(self.upto, upto.astype(np.float32)), np.append(self.log_p, weight.astype(np.float32))
-        self.piece, self.to = np.append(self.piece, piece[order].astype(np.int32)), np.append(self.to, to.astype(np.int32))
-        self.first = np.concatenate([self.first[:-1], first + edges, [edges + len(node)]])
+        self._upto, self._log_p = put(self._upto, self.edges, upto), put(self._log_p, self.edges, weight)
+        self._piece, self._to = put(self._piece, self.edges, piece[order]), put(self._to, self.edges, to)
+        self._first = put(self._first, self.nodes, np.append(first, len(node)) + self.edges)
         self.nodes += len(text)
+        self.edges += len(node)
+        self._show()
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each node to its word's end; ``keys`` seed the draws.
@@ -196,6 +218,16 @@ class Lattice:
         return edges, length
 
 
+def put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` written from ``at`` on, in a longer copy if they don't fit."""
+    if at + len(values) > len(array):
+        longer = np.zeros(max(2 * len(array), at + len(values)), array.dtype)
+        longer[:at] = array[:at]
+        array = longer
+    array[at:at + len(values)] = values
+    return array
+
+
 def rolled(code: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """The hash of each string with one more byte."""
     return (code + byte + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -204,9 +236,12 @@ def rolled(code: np.ndarray, byte: np.ndarray) -> np.ndarray:
 def uniform(keys: np.ndarray) -> np.ndarray:
     """A number in [0, 1) that depends on each key only."""
     x = keys * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return (x ^ x >> np.uint64(31)) / 2.0 ** 64 * (1 - 2.0 ** -52)
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x * (2.0 ** -64 * (1 - 2.0 ** -52))
 
 
 def below(total: np.ndarray, bound: float, draws: np.ndarray) -> np.ndarray:
@@ -271,8 +306,8 @@ def sample(texts: list[str], keys: list[int], lattice: Lattice, samples: int) ->
     units = [UNIT.findall(" " + t) if t else [] for t in texts]
     if lattice.nodes > KEPT_NODES:
         lattice.clear()
-    lattice.add({u for found in units for u in found if u not in lattice.start})
-    nodes = [np.array([lattice.start[u] for u in found], np.int64) for found in units]
+    lattice.add({u for u in set().union(*units) if u not in lattice.start})
+    nodes = [np.fromiter(map(lattice.start.__getitem__, found), np.int64, len(found)) for found in units]
     seeds = [np.uint64(k) + (np.arange(len(n), dtype=np.uint64) << np.uint64(8)) for k, n in zip(keys, nodes, strict=True)]
     searches: list[Search] = []
     todo = [(n, s) for n, s in zip(nodes, seeds, strict=True)]
@@ -338,7 +373,7 @@ def sampled_pieces(docs: DataFrame, folder: str | None = None, id_col: str = "do
                     log_prob = float(lattice.log_p[edges].sum())
                     gap = log_prob - bound
                     inclusion = gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 700.0))))
-                    exact = lattice.vocabulary.decode(pieces.tolist()) == text
+                    exact = lattice.vocabulary.decode(pieces) == text
                     for column, value in zip(columns, (doc, k, pieces, len(pieces), log_prob, noise, inclusion, exact), strict=True):
                         column.append(value)
             offsets = np.append(0, np.cumsum(columns[3])).astype(np.int32)
