@@ -51,8 +51,14 @@ def interval_join_stream(left: DataFrame, right: DataFrame, keys: list[str], lef
     """Stream-stream inner join on ``keys`` with
     ``lower_ms <= right_ts - left_ts <= upper_ms``.  Both sides carry a
     watermark, so Spark keeps only the rows that can still find a partner."""
-    l = with_event_time(left, left_ts_ms, left_delay_ms, "_rb_lt").alias("l")
-    r = with_event_time(right, right_ts_ms, right_delay_ms, "_rb_rt").alias("r")
+    return timed_interval_join(with_event_time(left, left_ts_ms, left_delay_ms, "_rb_lt"),
+                               with_event_time(right, right_ts_ms, right_delay_ms, "_rb_rt"), keys, lower_ms, upper_ms)
+
+
+def timed_interval_join(left: DataFrame, right: DataFrame, keys: list[str], lower_ms: int, upper_ms: int) -> DataFrame:
+    """:func:`interval_join_stream` on streams whose watermarks are on the
+    columns ``_rb_lt`` and ``_rb_rt`` already."""
+    l, r = left.alias("l"), right.alias("r")
     cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
     cond.append(F.col("r._rb_rt") >= F.col("l._rb_lt") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
     cond.append(F.col("r._rb_rt") <= F.col("l._rb_lt") + F.expr(f"INTERVAL {upper_ms} MILLISECONDS"))

@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from riverbed.plans.ingest import parse_csv_orders
+from riverbed.plans.ingest import parse_csv_orders, relay
 from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
 from riverbed.session import RECOMMENDED_CONF
 from riverbed.sinks.keyed_table import KeyedTable
 from riverbed.sinks.outputs import computed_once
 from riverbed.sources.files import lines_of_files
-from riverbed.streaming.event_time import with_event_time
+from riverbed.streaming.event_time import timed_interval_join, with_event_time
 from riverbed.streaming.stateful import STATE_NAME, running_totals, sum_changelog_stream
 
 ORDER_SCHEMA = T.StructType([
@@ -41,10 +41,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
 
 
-def read_order_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def read_landed_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files landing in ``source`` as a stream; a micro-batch takes at
+    most ``max_files`` of them, or all that are new."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
+
+
+def read_order_stream(spark: SparkSession, source: str, max_files: int | None = 1) -> DataFrame:
     """The order feed as a stream of Parquet files landing in ``source``."""
-    return (spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+    return read_landed_stream(spark, source, ORDER_SCHEMA, max_files)
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
@@ -57,7 +63,7 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def resumable_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     max_files: int = 1) -> StreamingQuery:
+                     max_files: int | None = 1) -> StreamingQuery:
     """Running total per customer for each event, appended to Parquet at
     ``out_dir``.  The file sink records each committed batch in its log, so
     a restart neither loses nor repeats rows."""
@@ -69,7 +75,7 @@ def resumable_totals(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 
 def replay_safe_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       max_files: int = 1,
+                       max_files: int | None = 1,
                        after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Per-customer order counter; each micro-batch overwrites its own
     ``batch_id=N`` folder, so re-running a batch (after a failure, or on
@@ -94,22 +100,22 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).drop("batch_id")
 
 
-def not_in_earlier_batches(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+def not_in_earlier_batches(df: DataFrame, folder: str, batch_id: int, keys: tuple[str, ...] = ("arrival_seq",)) -> DataFrame:
     """``df`` without copies, and without events that batches before
     ``batch_id`` left under ``folder``.
 
-    Events are told apart by their own position, so they may arrive in any
-    order.  Only the positions are read, and of those only the files whose
-    range meets the batch's.
+    Events are told apart by their own position (the last of ``keys``, within
+    the others), so they may arrive in any order.  Only the keys are read, and
+    of those only the files whose range of positions meets the batch's.
     """
-    fresh = computed_once(df.dropDuplicates(["arrival_seq"]))
-    low, high = fresh.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    fresh = computed_once(df.dropDuplicates(list(keys)))
+    low, high = fresh.agg(F.min(keys[-1]), F.max(keys[-1])).first()
     if batch_id == 0 or low is None:
         return fresh
-    schema = T.StructType([T.StructField("arrival_seq", T.LongType()), T.StructField("batch_id", T.LongType())])
+    schema = T.StructType([*(df.schema[k] for k in keys), T.StructField("batch_id", T.LongType())])
     seen = df.sparkSession.read.schema(schema).option("basePath", folder).parquet(f"{folder}/batch_id=*") \
-        .where((F.col("batch_id") < batch_id) & F.col("arrival_seq").between(low, high))
-    return fresh.join(seen.select("arrival_seq"), "arrival_seq", "left_anti")
+        .where((F.col("batch_id") < batch_id) & F.col(keys[-1]).between(low, high))
+    return fresh.join(seen.select(*keys), list(keys), "left_anti")
 
 
 TOTALS = T.StructType([
@@ -153,7 +159,7 @@ def read_order_totals(table: KeyedTable) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
-                  max_files: int = 1) -> StreamingQuery:
+                  max_files: int | None = 1) -> StreamingQuery:
     """Keep ``table`` current by upserting each micro-batch's orders."""
     return run_available(
         read_order_stream(spark, source, max_files).writeStream
@@ -172,13 +178,11 @@ def export_state(spark: SparkSession, checkpoint: str, key: str = "customer_id")
 def totals_from_state(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       state: DataFrame | None = None, min_seq: int | None = None,
                       max_seq: int | None = None, state_partitions: int | None = None,
-                      max_files: int = 1) -> StreamingQuery:
+                      max_files: int | None = 1) -> StreamingQuery:
     """Running totals over the events with ``min_seq < arrival_seq <= max_seq``,
     seeded from ``state`` (see :func:`export_state`).  A fresh checkpoint may
     use a different number of state partitions."""
     use_rocksdb_state(spark)
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     stream = read_order_stream(spark, source, max_files)
     if min_seq is not None:
         stream = stream.where(F.col("arrival_seq") > F.lit(min_seq))
@@ -186,12 +190,17 @@ def totals_from_state(spark: SparkSession, source: str, out_dir: str, checkpoint
         stream = stream.where(F.col("arrival_seq") <= F.lit(max_seq))
     totals = running_totals(stream, initial_state=state) \
         .select("customer_id", "arrival_seq", "running_total")
-    return run_available(totals.writeStream.format("parquet").outputMode("append")
-                         .option("path", out_dir).option("checkpointLocation", checkpoint))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or before))
+        return run_available(totals.writeStream.format("parquet").outputMode("append")
+                             .option("path", out_dir).option("checkpointLocation", checkpoint))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def archive_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                   max_rows: int, max_files: int = 1) -> StreamingQuery:
+                   max_rows: int, max_files: int | None = 1) -> StreamingQuery:
     """Archive the order stream as Parquet files of at most ``max_rows`` rows.
 
     Each micro-batch writes its own ``batch_id=N`` folder, which a replay
@@ -239,7 +248,7 @@ STATS_SCHEMA = T.StructType([
 
 
 def order_stats_sql_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
-                           max_files: int = 1, delay_ms: int = 3 * 3_600_000) -> StreamingQuery:
+                           max_files: int | None = 1, delay_ms: int = 3 * 3_600_000) -> StreamingQuery:
     """Per-customer order count and total in SQL over a view of the order stream.
 
     The stream is declared as the ``order_events`` view (replayed rows dropped
@@ -262,7 +271,7 @@ def order_stats_sql_stream(spark: SparkSession, source: str, table: KeyedTable,
 
 
 def total_changelog_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           max_files: int = 1) -> StreamingQuery:
+                           max_files: int | None = 1) -> StreamingQuery:
     """Every change of the per-customer total, from SQL over a view of the
     order stream, appended to Parquet at ``out_dir``."""
     use_rocksdb_state(spark)
@@ -279,7 +288,7 @@ SENSOR_SCHEMA = T.StructType([
 
 
 def late_split_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      size_ms: int = 3000, delay_ms: int = 2000, max_files: int = 1,
+                      size_ms: int = 3000, delay_ms: int = 2000, max_files: int | None = 1,
                       spread: int = 64) -> StreamingQuery:
     """Route readings whose tumbling window had already closed when they
     arrived (window end <= watermark) to ``out_dir/late``; the rest go to
@@ -323,3 +332,47 @@ def late_split_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
 
     return run_available(tagged.writeStream.foreachBatch(write_batch)
                          .option("checkpointLocation", checkpoint))
+
+
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()), T.StructField("msg_key", T.StringType()),
+    T.StructField("msg_value", T.StringType())])
+
+
+def relay_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Relay a topic's messages, landed as files, to an output topic kept as files.
+
+    The first run starts at the earliest message and later ones go on from the
+    committed progress.  A message delivered again, in any later batch, is
+    relayed once."""
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        fresh = not_in_earlier_batches(df, out_dir, batch_id, ("topic", "topic_partition", "msg_offset"))
+        relay(fresh).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return run_available(read_landed_stream(spark, source, MESSAGE_SCHEMA, max_files).writeStream
+                         .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+
+
+SHIPMENT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("status_ms", T.LongType())])
+
+
+def shipment_join_stream(spark: SparkSession, orders: str, shipments: str, out_dir: str, checkpoint: str,
+                         lower_ms: int = -2000, upper_ms: int = 5000, delay_ms: int = 60_000,
+                         max_files: int | None = None) -> StreamingQuery:
+    """Join the order and shipment streams on the order, with
+    ``lower_ms <= status_ms - order_ms <= upper_ms``, appended to ``out_dir``.
+
+    Both streams carry a watermark of ``delay_ms``, after which Spark drops the
+    rows kept for the join and for recognising copies.  A row further behind the
+    slower stream than that finds no partner."""
+    o = with_event_time(read_landed_stream(spark, orders, ORDER_SCHEMA, max_files), "order_ms", delay_ms, "_rb_lt") \
+        .dropDuplicatesWithinWatermark(["arrival_seq"])
+    s = with_event_time(read_landed_stream(spark, shipments, SHIPMENT_SCHEMA, max_files), "status_ms", delay_ms, "_rb_rt") \
+        .dropDuplicatesWithinWatermark(["order_id", "status", "status_ms"])
+    pairs = timed_interval_join(o, s, ["order_id"], lower_ms, upper_ms) \
+        .select("l.order_id", "l.arrival_seq", "l.order_ms", "r.status", "r.status_ms")
+    return run_available(pairs.writeStream.format("parquet").outputMode("append")
+                         .option("path", out_dir).option("checkpointLocation", checkpoint))

@@ -230,3 +230,27 @@ def test_changelog_stream_matches_batch(spark, run_dir):
     cols = ("customer_id", "change_seq", "op_order", "op", "total")
     want = rows_of(changelog.customer_total_changelog(spark, run_dir, chunk_size=8), *cols)
     assert rows_of(spark.read.parquet(f"{run_dir}/out"), *cols) == want
+
+
+def test_relay_resumes_and_relays_each_message_once(spark, run_dir):
+    rows = [("t", i % 2, i // 2, f"k{i}", None if i == 3 else f' {{"n":{i}') for i in range(12)]
+    for part in (rows[6:], rows[:8]):  # later offsets first, two messages again
+        spark.createDataFrame(part, jobs.MESSAGE_SCHEMA).write.mode("append").parquet(f"{run_dir}/src")
+        jobs.relay_stream(spark, f"{run_dir}/src", f"{run_dir}/out", f"{run_dir}/ck")
+    got = {(r.topic, r.topic_partition, r.msg_offset, r.msg_key, r.out_value)
+           for r in jobs.read_batches(spark, f"{run_dir}/out").collect()}
+    assert got == {(*r[:4], None if r[4] is None else "PROCESSED:" + r[4]) for r in rows}
+    assert jobs.read_batches(spark, f"{run_dir}/out").count() == len(rows)
+
+
+def test_shipment_join_goes_on_after_a_restart(spark, run_dir):
+    base = 1_772_323_200_000
+    orders = [(f"o{i}", "c", 1.0, base + i * 1000, i) for i in range(1, 9)]
+    ships = [(f"o{i}", None if i == 2 else "S", base + i * 1000 + d) for i in range(1, 9) for d in (-2001, -2000, 5000, 5001)]
+    for part in (slice(0, 4), slice(4, 8)):
+        o, s = orders[part], ships[part.start * 4:part.stop * 4]
+        spark.createDataFrame(o + o[:1], jobs.ORDER_SCHEMA).write.mode("append").parquet(f"{run_dir}/o")
+        spark.createDataFrame(s + s[1:2], jobs.SHIPMENT_SCHEMA).write.mode("append").parquet(f"{run_dir}/s")
+        jobs.shipment_join_stream(spark, f"{run_dir}/o", f"{run_dir}/s", f"{run_dir}/out", f"{run_dir}/ck")
+    got = sorted((r.arrival_seq, r.status_ms - r.order_ms) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    assert got == [(i, d) for i in range(1, 9) for d in (-2000, 5000)]
