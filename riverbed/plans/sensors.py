@@ -62,7 +62,7 @@ def sensor_windows(spark: SparkSession, root: str, size_ms: int = 3000,
                    slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
                    chunk_ms: int = TIME_CHUNK_MS) -> dict[str, DataFrame]:
     """The three window outputs, one DataFrame per kind."""
-    df = distinct_arrivals(readings(spark, root)).where(F.col("temperature").isNotNull())
+    df = computed_once(distinct_arrivals(readings(spark, root)).where(F.col("temperature").isNotNull()))
     return {"tumbling": tumbling_report(df, size_ms),
             "sliding": sliding_report(df, slide_size_ms, slide_ms),
             "session": session_report(df, gap_ms, chunk_ms)}

@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from riverbed.sinks.outputs import computed_once
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
-def read_landed_lines(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
+def landed_text(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The lines of all files under ``root`` with the file and the block of it
+    that each was read from; large files are split over tasks."""
+    return (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(root)
+            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_block")))
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of every file under ``root``: ``file_name`` (path
     relative to ``root``), 1-based ``line_no`` and ``line`` as given (a
-    trailing carriage return is kept; parsers drop it).
+    trailing carriage return is kept; parsers drop it)."""
+    return numbered_lines(landed_text(spark.read, root), root)
 
-    Each file is read whole so line numbers are exact; landed files are
-    small, so one file fits one task."""
-    files = (spark.read.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).load(root)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("_path")))
-    return lines_of_files(files, root)
 
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Number the lines of :func:`landed_text` within their files.
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows (``value``, ``_path``) into numbered lines."""
+    A block's lines are neighbours in one task, so their ids rise by one; the
+    lines in earlier blocks of the file are counted and added.
+    """
+    lines = computed_once(lines.withColumn("_id", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_extract(F.url_decode(F.col("_path")),
-                           "^.*?" + _regex_escape(base) + "/(.*)$", 1)
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    exploded = files.select(rel.alias("file_name"),
-                            F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-                            F.col("value"))
-    return (exploded.where(F.col("value") != "")
-            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
+    # Paths come URL-encoded, but for the plus sign.
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    return lines.join(blocks, ["_path", "_block"]).select(
+        F.regexp_extract(path, "^.*?" + _regex_escape(base) + "/(.*)$", 1).alias("file_name"),
+        (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
 
 
 def _regex_escape(s: str) -> str:

@@ -24,7 +24,7 @@ from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
 from riverbed.session import RECOMMENDED_CONF
 from riverbed.sinks.keyed_table import KeyedTable
 from riverbed.sinks.outputs import computed_once
-from riverbed.sources.files import lines_of_files
+from riverbed.sources.files import landed_text, numbered_lines
 from riverbed.streaming.event_time import timed_interval_join, with_event_time
 from riverbed.streaming.stateful import STATE_NAME, running_totals, sum_changelog_stream
 
@@ -150,7 +150,7 @@ def upsert_order_totals(table: KeyedTable, events: DataFrame, batch_id: int) ->
         kept = F.struct("orders", "total", "last_seq", "batch", "before")
         return j.select("customer_id", F.when(F.col("_n").isNull(), kept).otherwise(changed).alias("r")).select("customer_id", "r.*")
 
-    table.rewrite(computed_once(delta), combine)
+    table.rewrite(delta, combine)
 
 
 def read_order_totals(table: KeyedTable) -> DataFrame:
@@ -225,20 +225,14 @@ def ingest_landing(spark: SparkSession, landing: str, out_dir: str, checkpoint:
     processed once (the source remembers the files it has taken).  Valid
     lines go to ``out_dir/data`` and invalid ones to ``out_dir/quarantine``,
     each micro-batch into its own folder so a replay overwrites it."""
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files)
-             .load(landing).select("value", F.col("_metadata.file_path").alias("_path")))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        lines = lines_of_files(df, landing).persist()
-        try:
-            good, bad = parse_csv_orders(lines)
-            good.write.mode("overwrite").parquet(f"{out_dir}/data/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        finally:
-            lines.unpersist()
+        good, bad = parse_csv_orders(numbered_lines(df, landing))
+        good.write.mode("overwrite").parquet(f"{out_dir}/data/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
-    return run_available(files.writeStream.foreachBatch(write_batch)
+    lines = landed_text(spark.readStream.option("maxFilesPerTrigger", max_files), landing)
+    return run_available(lines.writeStream.foreachBatch(write_batch)
                          .option("checkpointLocation", checkpoint))
 
 

@@ -115,6 +115,42 @@ def test_upsert_is_idempotent_and_drops_old_replays(spark, run_dir):
     assert got == want
 
 
+def test_merge_that_fails_before_its_commit_changes_nothing(spark, run_dir, monkeypatch):
+    rows = make_orders()
+    table = KeyedTable.create(spark, "t", ["customer_id"], jobs.UPSERT_SCHEMA, path=f"{run_dir}/table", buckets=4)
+    assert table.read().count() == 0
+    jobs.upsert_order_totals(table, spark.createDataFrame(rows[:30], ORDERS), 0)
+    before = sorted(jobs.read_order_totals(table).collect())
+
+    def lost(*_):
+        raise OSError("stopped between writing and committing")
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_commit", lost)
+        with pytest.raises(OSError):
+            jobs.upsert_order_totals(table, spark.createDataFrame(rows[30:], ORDERS), 1)
+    again = KeyedTable(spark, f"{run_dir}/table", ["customer_id"], jobs.UPSERT_SCHEMA, buckets=4)
+    assert sorted(jobs.read_order_totals(again).collect()) == before
+    jobs.upsert_order_totals(again, spark.createDataFrame(rows[30:], ORDERS), 1)
+    assert sum(r.orders for r in again.read().collect()) == len(rows)
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, run_dir):
+    from riverbed.sources.files import read_landed_lines
+    os.makedirs(f"{run_dir}/landing/a b+c")
+    lines = {"a b+c/long.txt": [f"line {i} " + "ä" * (i % 40) for i in range(5000)], "short.txt": ["", "x\r", "", "y"]}
+    for name, text in lines.items():
+        with open(f"{run_dir}/landing/{name}", "w", newline="") as fh:
+            fh.write("\n".join(text) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        got = read_landed_lines(spark, f"{run_dir}/landing").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got)) == sorted((n, i, t) for n, text in lines.items() for i, t in enumerate(text, 1))
+
+
 def test_state_export_seeds_a_job_with_other_partitions(spark, run_dir):
     rows = make_orders()
     land(spark, rows, f"{run_dir}/src", 4)
