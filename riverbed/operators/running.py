@@ -1,10 +1,9 @@
-"""Per-key running folds that emit one row per input row.
+"""The running item-to-count map of a key, one row per input row.
 
-Sums, counts, minima and maxima come from :func:`riverbed.operators.scan.keyed_scan`.
-This module adds the folds whose state is a collection: the ordered list of
-items seen so far (rendered as a joined string) and the item-to-count map.
-Both are chunked the same way as the scans, so a hot key is spread over many
-tasks; their output is inherently quadratic in a key's row count.
+Sums, counts, minima, maxima and joined strings come from
+:func:`riverbed.operators.scan.keyed_scan`.  The map is chunked the same way as
+those scans, so a hot key is spread over many tasks; its output is inherently
+quadratic in a key's row count.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.operators.scan import CHUNK, KEY, Concat, Prefix, keyed_scan
+from riverbed.operators.scan import CHUNK, KEY
 from riverbed.session import ship_package
 
 
@@ -29,31 +28,6 @@ def _chunked(df: DataFrame, keys: list[str], chunk: Column,
     return base
 
 
-def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
-                name: str, chunk: Column, dedupe_on: list[str] | None = None,
-                zero_when_empty: bool = True) -> DataFrame:
-    """Sum of non-null ``value`` over the key's rows up to each row."""
-    v = F.col(value) if isinstance(value, str) else value
-    out = keyed_scan(df, keys, order, [Prefix(name, "sum", v)], chunk, dedupe_on)
-    if zero_when_empty:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
-    return out
-
-
-def running_count(df: DataFrame, keys: list[str], order: list[str], name: str,
-                  chunk: Column, dedupe_on: list[str] | None = None) -> DataFrame:
-    """1-based position of each row within its key."""
-    return keyed_scan(df, keys, order, [Prefix(name, "count", F.lit(1))], chunk, dedupe_on)
-
-
-def running_join(df: DataFrame, keys: list[str], order: list[str], item: Column,
-                 sep: str, name: str, chunk: Column,
-                 dedupe_on: list[str] | None = None) -> DataFrame:
-    """``name`` = non-null ``item`` values of this and earlier rows of the key,
-    joined with ``sep`` in order (duplicates kept)."""
-    return keyed_scan(df, keys, order, [Concat(name, item, sep)], chunk, dedupe_on)
-
-
 def running_item_counts(df: DataFrame, keys: list[str], order: list[str], item: str,
                         name: str, chunk: Column,
                         dedupe_on: list[str] | None = None) -> DataFrame:
