@@ -5,7 +5,8 @@ consecutive lines picks its smallest hash as a fingerprint, so two places that
 share a run of that many lines always share a fingerprint.  Fingerprints that
 occur once end there.  For the others, the windows around them are matched in
 full, which extends a match both ways line by line: neighbouring windows that
-match join into one run.  A window is compared with its earliest occurrence
+match join into one run.  A long line is a window by itself too, so it matches
+whatever stands around it.  A window is compared with its earliest occurrence
 only, so a passage in a million documents gives a million rows and no pairs.
 
 Everything runs as DataFrame expressions.
@@ -20,45 +21,52 @@ from riverbed.llm.common import stored
 from riverbed.sources.tables import read_table
 
 WINDOW = 2
+# A line of this many words hardly occurs twice by chance.  Bytes count for
+# scripts that put no spaces between words.
+LONG_WORDS, LONG_BYTES = 8, 100
 
-# Position and hash of each line that is not blank.
-LINES = """filter(transform(split(text, '\\n'), (x, i) -> struct(i as at, xxhash64(x) as h, trim(x) = '' as blank)),
-                  x -> not x.blank)"""
+# Position and hash of each line that is not blank, and whether it is long.
+LINES = f"""filter(transform(split(text, '\\n'), (x, i) -> struct(i as at, xxhash64(x) as h, trim(x) = '' as blank,
+                   octet_length(trim(x)) >= {LONG_BYTES} or size(split(trim(x), '\\\\s+')) >= {LONG_WORDS} as long)),
+                   x -> not x.blank)"""
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, ``i`` (number of the window's first line, blank lines not
-    counted), ``first`` and ``last`` line of the window, the hashes of its
-    lines as ``key`` and its fingerprint's line number ``pick`` and hash."""
-    lines = stored(docs.select("id", F.expr(LINES).alias("lines")).where(F.size("lines") >= window)
-                   .select("id", F.col("lines.at").alias("at"), F.col("lines.h").alias("h")), "line-hashes")
-    starts = lines.select("id", "at", "h", F.explode(F.sequence(F.lit(0), F.size("h") - window)).alias("i"))
-    key = F.slice("h", F.col("i") + 1, window)
-    return starts.select("id", "i", F.get("at", F.col("i")).alias("first"), F.get("at", F.col("i") + window - 1).alias("last"),
-                         key.alias("key"), F.array_min(key).alias("pick_hash")) \
+    """Windows of ``window`` lines, and of each long line alone: ``id``, ``i``
+    (number of the window's first line, blank lines not counted), the line
+    numbers ``at`` in the text, the hashes of its lines as ``key`` and its
+    fingerprint's line number ``pick`` and hash."""
+    lines = stored(docs.select("id", F.expr(LINES).alias("lines")).where(F.size("lines") > 0)
+                   .select("id", F.col("lines.at").alias("at"), F.col("lines.h").alias("h"), F.col("lines.long").alias("long")), "line-hashes")
+    spans = F.expr(f"""filter(flatten(transform(h, (x, i) -> array(struct(i as i, {window} as n), struct(i as i, if(long[i], 1, 0) as n)))),
+                              s -> s.n > 0 and s.i + s.n <= size(h))""")
+    starts = lines.select("id", "at", "h", F.explode(spans).alias("s"))
+    key, at = (F.slice(c, F.col("s.i") + 1, F.col("s.n")) for c in ("h", "at"))
+    return starts.select("id", "s.i", at.alias("at"), key.alias("key"), F.array_min(key).alias("pick_hash")) \
         .withColumn("pick", F.col("i") + F.array_position("key", F.col("pick_hash")))
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``id`` and ``runs`` of each document with lines that repeat earlier ones.
 
-    A run is an inclusive range of line numbers, at least ``window`` lines that
-    occur in the same order earlier: in a document with a smaller id, or
-    further up in the same one.  Blank lines neither count nor break a run.
+    A run is an inclusive range of line numbers: a long line, or at least
+    ``window`` lines, that occur in the same order earlier, in a document with a
+    smaller id or further up in the same one.  Blank lines neither count nor break a run.
     """
     windows = _windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window)
     repeated = windows.select("id", "pick", "pick_hash").distinct().groupBy("pick_hash").count() \
         .where("count > 1").select("pick_hash")
-    matched = windows.join(repeated, "pick_hash").select("id", "i", "first", "last", "key")
+    matched = windows.join(repeated, "pick_hash").select("id", "i", "at", "key")
     matched = stored(matched, "line-matches")
     earliest = matched.groupBy("key").agg(F.min(F.struct("id", "i")).alias("source"), F.count("*").alias("n")) \
         .where("n > 1").select("key", "source")
     later = matched.join(earliest, "key").where(~F.struct("id", "i").eqNullSafe(F.col("source")))
-    found = later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("i", "first", "last"))).alias("w"))
-    begins = F.expr(f"filter(w, (x, k) -> k = 0 or x.i > w[k - 1].i + {window})")
-    ends = F.expr(f"filter(w, (x, k) -> k = size(w) - 1 or w[k + 1].i > x.i + {window})")
+    covered = F.expr("transform(at, (x, k) -> struct(i + k as i, x as at))")
+    found = later.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list(covered))).alias("w"))
+    begins = F.expr("filter(w, (x, k) -> k = 0 or x.i > w[k - 1].i + 1)")
+    ends = F.expr("filter(w, (x, k) -> k = size(w) - 1 or w[k + 1].i > x.i + 1)")
     return found.select("id", begins.alias("b"), ends.alias("e")) \
-        .select("id", F.expr("transform(b, (x, k) -> struct(x.first as first, e[k].last as last))").alias("runs"))
+        .select("id", F.expr("transform(b, (x, k) -> struct(x.at as first, e[k].at as last))").alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -6,7 +6,7 @@ from riverbed.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 
 
 def plain(rows: list, window: int) -> dict:
-    seen, out = set(), {}
+    seen, alone, out = set(), set(), {}
     for doc, text in sorted(rows):
         lines = text.split("\n")
         full = [i for i, x in enumerate(lines) if x.strip(" ")]
@@ -16,6 +16,10 @@ def plain(rows: list, window: int) -> dict:
             if key in seen:
                 gone |= set(range(full[k], full[k + window - 1] + 1))
             seen.add(key)
+        for i in full:
+            if len(lines[i].split()) >= 8:
+                gone |= {i} if lines[i] in alone else set()
+                alone.add(lines[i])
         runs = "".join("x" if i in gone else " " for i in range(len(lines)))
         # A blank line between two deleted runs that touch goes with them.
         for k in range(len(full) - 1):
@@ -46,3 +50,19 @@ def test_odd_rows(spark):
     assert got == [(0, "q\nr", 3), (1, "a\nb\nc", 5), (2, "z", 1), (4, None, None), (5, "", 0), (6, "same\nrow", 8),
                    (6, "same\nrow", 8), (7, "x\ny\n", 4)]
     assert without_repeated_lines(spark, df.limit(0), "").count() == 0
+
+
+def test_long_lines_match_alone(spark):
+    rng = random.Random(4)
+    long = [" ".join(f"{x}{k}" for k in range(n)) for x, n in (("p", 8), ("q", 9), ("r", 60), ("s", 7))]
+    rows = [(i, "\n".join(rng.choice([*long, "a", "b", "c", "", *(f"own {i} {k}" for k in range(9))]) for _ in range(rng.randint(1, 9))))
+            for i in range(60)]
+    rows += [(60, long[2]), (61, f"before\n{long[2]}\nafter")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for window in (2, 3):
+        got = {r.doc_id: r.text for r in drop_repeated_lines(df, window=window).collect()}
+        assert got == plain(rows, window)
+        assert (got[60], got[61]) == ("", "before\nafter")
+    unspaced = "\u6587" * 40
+    df = spark.createDataFrame([(1, f"a\n{unspaced}"), (2, f"{unspaced}\nb")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(df).collect()} == {1: f"a\n{unspaced}", 2: "b"}
