@@ -1,13 +1,13 @@
 """Near-duplicate vectors found on a pruned neighbour graph.
 
-Vectors of one label are dealt to overlapping clusters of bounded size.  Each
-cluster builds a flat graph in which a vector keeps close neighbours that no
-kept neighbour already leads to (robust pruning); a vector's lists from all its
-clusters are joined.  Every vector is then looked up from its cluster's medoid:
-a greedy search with a beam finds its surroundings, and as long as it meets
-vectors in range it goes on through their neighbours.  A share of the lookups is
-compared with all vectors of the cluster; if one missed a link, the cluster is
-searched again with a wider beam.  Links are confirmed in double precision.
+Vectors of one label are dealt to clusters that overlap by the distance of two
+linked vectors, so every link lies within a cluster.  Each cluster builds a flat
+graph in which a vector keeps close neighbours that no kept neighbour already
+leads to (robust pruning); a vector's lists from all its clusters are joined.
+Every vector is then looked up from its cluster's medoid: a greedy search with a
+beam finds its surroundings, and as long as it meets vectors in range it goes on
+through their neighbours.  Each lookup's links are counted against all vectors of
+the cluster; one that missed any is searched again with a wider beam.  Links are confirmed in double precision.
 """
 
 from __future__ import annotations
@@ -32,11 +32,6 @@ HELD = 4
 CLUSTER_ROWS = 2048
 # Vectors that the cluster centres are fitted on, at most.
 SAMPLE_ROWS = 20_000
-# A vector also joins clusters whose border is this near; two linked vectors lie
-# 0.2 apart, of which a border sees 0.025 on average in 64 dimensions.
-OVERLAP = 0.08
-# One in this many lookups is audited against all vectors of its cluster.
-AUDIT = 20
 MEMBER = "label string, cluster int, part int, id long, n long, unit array<double>, member boolean, query boolean"
 
 
@@ -183,20 +178,20 @@ def _search_group(min_cosine: float) -> Callable[[pa.Table], pa.Table]:
         base, asked = x[inside], np.flatnonzero(query)
         small, start = base.astype(np.float32), medoid(base)
         place = np.where(member, np.cumsum(member) - 1, -1)
-        audited = asked[ids[asked] % AUDIT == 0]
-        beam = BEAM
-        while True:
-            links = [np.zeros((0, 2), int)]
-            for part in np.array_split(asked, -(-len(asked) // 256) or 1):
+        links, beam = [np.zeros((0, 2), int)], BEAM
+        while len(asked):
+            short = []
+            for part in np.array_split(asked, -(-len(asked) // 256)):
                 who, to = np.nonzero(search(small, graph, start, x[part].astype(np.float32), beam, min_cosine - 0.01, place[part]) >= min_cosine - 1e-4)
                 cosines = np.einsum("ij,ij->i", x[part[who]], base[to])
                 ok = (cosines >= min_cosine) & (part[who] != inside[to])
-                links.append(np.stack([part[who[ok]], inside[to[ok]]], 1))
-            pairs = np.concatenate(links)
-            true = sum(int((x[a] @ base.T >= min_cosine + 1e-12).sum(1).sum()) - int(member[a].sum()) for a in np.array_split(audited, -(-len(audited) // 256) or 1))
-            if np.isin(pairs[:, 0], audited).sum() >= true or beam >= len(inside):
-                break
-            beam *= 2
+                who, to = who[ok], to[ok]
+                true = (x[part] @ base.T >= min_cosine + 1e-12).sum(1) - member[part]
+                missed = (np.bincount(who, minlength=len(part)) < true) & (beam < len(inside))
+                links.append(np.stack([part[who], inside[to]], 1)[~missed[who]])
+                short.append(part[missed])
+            asked, beam = np.concatenate(short), 2 * beam
+        pairs = np.concatenate(links)
         root = np.arange(len(ids))
         while len(pairs):
             low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
@@ -239,7 +234,12 @@ def _centres(distinct: DataFrame) -> dict[str, np.ndarray]:
     return out
 
 
-def _assign(centres: dict[str, np.ndarray]) -> Callable:
+def _assign(centres: dict[str, np.ndarray], min_cosine: float) -> Callable:
+    """Deals vectors to the cluster of their nearest centre, their home, and to
+    those whose border is as near as a linked vector can be: whatever a vector is
+    linked with is then in its home too."""
+    reach = max(0.0, 2 - 2 * min_cosine) ** 0.5 + 1e-6
+
     def of(batches):
         for batch in batches:
             label, ids, n, unit = (c.to_pylist() for c in batch.columns)
@@ -252,7 +252,7 @@ def _assign(centres: dict[str, np.ndarray]) -> Callable:
                 score = c @ np.array(row[3]) - (c ** 2).sum(1) / 2
                 home = int(score.argmax())
                 border = (score[home] - score) / np.maximum(np.linalg.norm(c - c[home], axis=1), 1e-9)
-                rows.extend((*row, int(k), k == home) for k in np.flatnonzero((border <= OVERLAP) | (np.arange(len(c)) == home)))
+                rows.extend((*row, int(k), k == home) for k in np.flatnonzero((border <= reach) | (np.arange(len(c)) == home)))
             cols = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.int32(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], names=["label", "id", "n", "unit", "cluster", "home"])
@@ -282,7 +282,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
     distinct = stored(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
     centres = _centres(distinct)
     sized = distinct.select(F.concat_ws(" ", "label", F.size("unit").cast("string")).alias("label"), "id", "n", "unit")
-    dealt = stored(sized.mapInArrow(_assign(centres), "label string, id long, n long, unit array<double>, cluster int, home boolean"), "vector-clusters")
+    dealt = stored(sized.mapInArrow(_assign(centres, min_cosine), "label string, id long, n long, unit array<double>, cluster int, home boolean"), "vector-clusters")
     parts = dealt.groupBy("label", "cluster").agg(F.ceil(F.count("*") / (2 * CLUSTER_ROWS)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     placed = dealt.join(parts, ["label", "cluster"]).withColumn("own", own) \

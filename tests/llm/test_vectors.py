@@ -50,3 +50,14 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert len(got) == len(want)
     assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want), [(i, got[i], want[i]) for i in want if got[i] != want[i]][:10]
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_links_across_cluster_borders(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CLUSTER_ROWS", 200)
+    x = np.random.default_rng(5).normal(size=(1500, 4))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    df = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    for least in (0.98, 0.95):
+        got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(df, least).collect()}
+        want = (x @ x.T >= least).sum(1) - 1
+        assert [got[i] for i in range(len(x))] == want.tolist()
