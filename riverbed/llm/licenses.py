@@ -1,7 +1,8 @@
 """License notices in texts, recognised by conditional compression.
 
 A block that follows a license's wording compresses far better when the
-compressor already knows that wording.  Each candidate block is compressed
+compressor already knows that wording.  Blocks are sentences, or several in a
+row on one line, so a notice is found inside a paragraph too.  Each candidate block is compressed
 alone and once with each notice as dictionary; the notices are ranked by how
 many bytes they save, and the winner is confirmed by comparing the wording.
 """
@@ -46,24 +47,17 @@ HINT = r"(?i)licen[sc]e|redistribut|copyright|creative commons|free of charge|\b
 # Share of a block's bytes that its notice must save, and of its words that may differ.
 MIN_SAVED = 0.3
 MAX_DIFFERENT = 0.2
-# Longer lines are cut at sentence ends into blocks of about this many characters.
-BLOCK_CHARS = 400
+SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s+[^\W\d_]|\s*$)|$)")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FOUND = "doc_id long, start long, end long, license string, saved double, exact boolean, missing array<string>, added array<string>"
 
 
-def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of the lines that may hold a notice, long lines in sentences."""
+def sentences(text: str) -> Iterator[list[tuple[int, int]]]:
+    """For each line, the spans of its sentences that may belong to a notice."""
     hint = re.compile(HINT)
     for line in re.finditer(r"[^\n]+", text):
-        if not hint.search(text, *line.span()):
-            continue
-        if line.end() - line.start() <= BLOCK_CHARS:
-            yield line.span()
-            continue
-        for part in re.finditer(r"\S.*?(?:[.!?](?=\s+[^\W\d_]|\s*$)|$)", line[0]):
-            if hint.search(part[0]):
-                yield line.start() + part.start(), line.start() + part.end()
+        if hint.search(text, *line.span()):
+            yield [(line.start() + part.start(), line.start() + part.end()) for part in SENTENCE.finditer(line[0]) if hint.search(part[0])]
 
 
 class Notices:
@@ -75,6 +69,30 @@ class Notices:
         self.known = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
         self.judge = lru_cache(50_000)(self._judge)
+        # A block with more characters differs too much from any notice.
+        self.longest = 2 * max(map(len, notices.values()), default=0)
+
+    def find(self, text: str) -> Iterator[tuple]:
+        """Start, end and verdict of each notice in a text.
+
+        Of blocks that overlap, the one wins that has the most words of its
+        notice after taking off those that differ."""
+        for spans in sentences(text):
+            found = []
+            for i, (start, _) in enumerate(spans):
+                for j in range(i, len(spans)):
+                    end = spans[j][1]
+                    if j > i and end - start > self.longest:
+                        break
+                    if verdict := self.judge(text[start:end]):
+                        _, _, missing, added = verdict
+                        found.append((len(missing) + 2 * len(added) - len(WORD.findall(text[start:end])), i, j, verdict))
+            taken, kept = set(), []
+            for _, i, j, verdict in sorted(found, key=lambda f: f[:3]):
+                if taken.isdisjoint(range(i, j + 1)):
+                    taken.update(range(i, j + 1))
+                    kept.append((spans[i][0], spans[j][1], verdict))
+            yield from sorted(kept, key=lambda k: k[0])
 
     def _judge(self, block: str) -> tuple | None:
         data = block.encode()
@@ -119,7 +137,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
         for batch in small_batches(batches):
             rows = [(doc, a, b, name, saved, not (missing or added), missing, added)
                     for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for a, b in blocks(text) for found in [known.judge(text[a:b])] if found for name, saved, missing, added in [found]]
+                    for a, b, (name, saved, missing, added) in known.find(text)]
             words = pa.list_(pa.string())
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.bool_(), words, words]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],

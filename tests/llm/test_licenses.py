@@ -1,6 +1,6 @@
 """License notices among ordinary sentences; the texts are made up for the test."""
 
-from riverbed.llm.licenses import find_licenses
+from riverbed.llm.licenses import NOTICES, find_licenses
 
 TEXTS = {
     1: ("Some prose.\nReleased under the MIT License.\nMore.", ["MIT"]),
@@ -24,3 +24,21 @@ def test_notices_and_odd_rows(spark):
     assert all(r.exact for r in rows)
     assert TEXTS[1][0][rows[1].start:rows[1].end] == "Released under the MIT License."
     assert find_licenses(df.limit(0)).count() == 0
+
+
+def test_notices_inside_paragraphs(spark):
+    prose = "The river was low that summer and the boats stayed in the harbour. "
+    mit, bsd, cc = NOTICES["MIT"] + ".", NOTICES["BSD-3-Clause"] + ".", "Licensed under CC BY 4.0."
+    texts = {
+        1: (prose * 2 + "Released under the MIT License. " + prose, ["Released under the MIT License."]),
+        2: ("Copyright 2024 Jane Doe. Licensed under the MIT License.", ["Licensed under the MIT License."]),
+        3: (prose + bsd + " " + prose, [bsd]),
+        4: (f"{mit} {cc}", [mit, cc]),
+        5: (f"{prose}She had a license. {mit} {prose * 8}", [mit]),
+        6: (prose + "He lost his driving license in the copyright office. " + prose, []),
+    }
+    df = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    got = {i: [] for i in texts}
+    for r in sorted(find_licenses(df).collect(), key=lambda r: (r.doc_id, r.start)):
+        got[r.doc_id].append(texts[r.doc_id][0][r.start:r.end])
+    assert got == {i: found for i, (_, found) in texts.items()}
