@@ -8,7 +8,7 @@ per file and damage is traced to its records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.common import stored
@@ -66,12 +66,20 @@ def _differing(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return a.withColumnRenamed("digest", "d1").join(b.withColumnRenamed("digest", "d2"), keys, "full").where("not (d1 <=> d2)")
 
 
+def _paired(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs the records of both copies that agree in ``keys``, in the order of
+    their offsets ``o1`` and ``o2``; one without a partner has a null."""
+    order = Window.partitionBy(*keys, F.col("o1").isNull()).orderBy("o1", "o2")
+    return records.withColumn("k", F.row_number().over(order)).groupBy(*keys, "k").agg(F.max("o1").alias("o1"), F.max("o2").alias("o2"))
+
+
 def locate_damage(index: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs from the archive it copies.
 
     Both are indexes as :func:`archive_index` gives them.  Returns ``file``,
     ``offset``, ``page_id`` and ``damage``: ``changed``, ``missing`` from the
-    replica, or ``extra`` in it.  Equal replicas and empty archives give no row.
+    replica, ``extra`` in it, or ``shifted``, which is sound but lies elsewhere
+    because a record before it was lost, added or changed its length.  Equal replicas and empty archives give no row.
     """
     top = max((x.agg(F.max("offset")).first()[0] or 0) // RANGE_BYTES for x in (index, replica))
     ours, theirs = merkle_tree(index, top), merkle_tree(replica, top)
@@ -81,6 +89,11 @@ def locate_damage(index: DataFrame, replica: DataFrame) -> DataFrame:
                 .join(bad.withColumnRenamed("node", "up"), ["file", "up"], "left_semi").drop("up") for x in (a, b))
         bad = stored(_differing(a, b, ["file", "node"]).select("file", "node"), "merkle-mismatch")
     a, b = (x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(bad, ["file", "node"], "left_semi")
-            .select("file", "offset", F.col("page_id").alias(name), "digest") for x, name in ((index, "p1"), (replica, "p2")))
-    damage = F.when(F.col("d2").isNull(), "missing").when(F.col("d1").isNull(), "extra").otherwise("changed")
-    return _differing(a, b, ["file", "offset"]).select("file", "offset", F.coalesce("p1", "p2").alias("page_id"), damage.alias("damage"))
+            .select("file", "page_id", "digest", F.col("offset").alias(name)) for x, name in ((index, "o1"), (replica, "o2")))
+    records = a.unionByName(b, allowMissingColumns=True)
+    # Equal records first, wherever they lie; what is left is paired by its page.
+    moved = stored(_paired(records, ["file", "page_id", "digest"]).where("not (o1 <=> o2)"), "moved-records")
+    shifted = moved.where("o1 is not null and o2 is not null").select("file", F.col("o1").alias("offset"), "page_id", F.lit("shifted").alias("damage"))
+    damage = F.when(F.col("o2").isNull(), "missing").when(F.col("o1").isNull(), "extra").otherwise("changed")
+    return _paired(moved.where("o1 is null or o2 is null"), ["file", "page_id"]) \
+        .select("file", F.coalesce("o1", "o2").alias("offset"), "page_id", damage.alias("damage")).unionByName(shifted)
