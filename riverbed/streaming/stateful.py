@@ -4,9 +4,9 @@ Spark rejects ``OVER`` windows on streams and update-mode aggregates emit
 one row per key per micro-batch, so a per-event running value needs keyed
 state.  :class:`RunningTotals` keeps, per key, the running sum, the event
 count and the last arrival position applied.  Each micro-batch's rows of a
-key are sorted by arrival position; positions at or below the last applied
-one are replays and are skipped, so a replay in a later micro-batch is
-harmless.  State lives in the checkpoint, so a restarted query continues
+key are sorted by arrival position.  Positions applied before are replays and
+are skipped; a new event behind the last applied one would change totals that
+are already out, so it fails the job instead of being lost.  State lives in the checkpoint, so a restarted query continues
 where it stopped.
 """
 
@@ -44,6 +44,21 @@ class RunningTotals(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.acc = handle.getValueState(STATE_NAME, STATE_SCHEMA)
+        position = T.StructType([T.StructField("seq", T.LongType())])
+        self.applied = handle.getListState("applied", position)
+        self.handed_over = handle.getValueState("handed_over", position)
+
+    def _check_replays(self, key, behind: set[int]) -> None:
+        """Raises if a position behind the last one was never applied.  Those up
+        to a handed-over state's last position count as applied by its job."""
+        if behind and self.handed_over.exists():
+            start = self.handed_over.get()[0]
+            behind = {s for s in behind if s > start}
+        if behind and self.applied.exists():
+            for (seq,) in self.applied.get():
+                behind.discard(seq)
+        if behind:
+            raise ValueError(f"{self.key} {key[0]}: new event at {self.seq} {min(behind)} arrived behind the last one applied")
 
     def _current(self) -> tuple[float, int, int]:
         if self.acc.exists():
@@ -54,6 +69,7 @@ class RunningTotals(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         total, count, last = self._current()
+        self._check_replays(key, set(pdf.loc[pdf[self.seq] <= last, self.seq].tolist()))
         pdf = (pdf[pdf[self.seq] > last].drop_duplicates(subset=[self.seq])
                .sort_values(self.seq, kind="mergesort"))
         if pdf.empty:
@@ -65,12 +81,14 @@ class RunningTotals(StatefulProcessor):
         running = total + np.cumsum(amounts)
         counts = count + np.arange(1, len(pdf) + 1)
         self.acc.update((float(running[-1]), int(counts[-1]), int(pdf[self.seq].iloc[-1])))
+        self.applied.appendList([(int(s),) for s in pdf[self.seq]])
         yield pd.DataFrame({self.key: key[0], self.seq: pdf[self.seq].to_numpy(),
                             "running_total": running, "running_count": counts})
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         row = initialState.iloc[0]
         self.acc.update((float(row["total"]), int(row["count"]), int(row["last_seq"])))
+        self.handed_over.update((int(row["last_seq"]),))
 
     def close(self) -> None:
         pass

@@ -290,3 +290,16 @@ def test_shipment_join_goes_on_after_a_restart(spark, run_dir):
         jobs.shipment_join_stream(spark, f"{run_dir}/o", f"{run_dir}/s", f"{run_dir}/out", f"{run_dir}/ck")
     got = sorted((r.arrival_seq, r.status_ms - r.order_ms) for r in spark.read.parquet(f"{run_dir}/out").collect())
     assert got == [(i, d) for i in range(1, 9) for d in (-2000, 5000)]
+
+
+def test_new_event_behind_the_last_one_fails_the_job(spark, tmp_path):
+    def land_and_run(*seqs):
+        rows = [(f"o{s}", "c", 1.0, s, s) for s in seqs]
+        spark.createDataFrame(rows, jobs.ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        jobs.resumable_totals(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck")
+
+    land_and_run(1, 2, 5)
+    land_and_run(2, 5, 6)
+    assert sorted(r.running_total for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1.0, 2.0, 3.0, 4.0]
+    with pytest.raises(Exception, match="behind the last one applied"):
+        land_and_run(3, 7)
