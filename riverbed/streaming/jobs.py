@@ -354,7 +354,7 @@ SHIPMENT_SCHEMA = T.StructType([
 
 
 def shipment_join_stream(spark: SparkSession, orders: str, shipments: str, out_dir: str, checkpoint: str,
-                         lower_ms: int = -2000, upper_ms: int = 5000, delay_ms: int = 60_000,
+                         lower_ms: int = -2000, upper_ms: int = 5000, delay_ms: int = 3 * 3_600_000,
                          max_files: int | None = None) -> StreamingQuery:
     """Join the order and shipment streams on the order, with
     ``lower_ms <= status_ms - order_ms <= upper_ms``, appended to ``out_dir``.

@@ -303,3 +303,12 @@ def test_new_event_behind_the_last_one_fails_the_job(spark, tmp_path):
     assert sorted(r.running_total for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1.0, 2.0, 3.0, 4.0]
     with pytest.raises(Exception, match="behind the last one applied"):
         land_and_run(3, 7)
+
+
+def test_shipment_join_keeps_orders_that_arrive_two_hours_late(spark, tmp_path):
+    hour = 3_600_000
+    for seq, at in enumerate((10 * hour, 8 * hour, 11 * hour)):
+        spark.createDataFrame([(f"o{seq}", "c", 1.0, at, seq)], jobs.ORDER_SCHEMA).write.mode("append").parquet(f"{tmp_path}/orders")
+        spark.createDataFrame([(f"o{seq}", "sent", at + 1000)], jobs.SHIPMENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/shipments")
+        jobs.shipment_join_stream(spark, f"{tmp_path}/orders", f"{tmp_path}/shipments", f"{tmp_path}/out", f"{tmp_path}/ck")
+    assert sorted(r.order_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["o0", "o1", "o2"]
