@@ -34,13 +34,14 @@ def match_pair(df: DataFrame, keys: list[str], order: list[str], fields: list[st
 
 def followed_by(df: DataFrame, keys: list[str], order: list[str], fields: list[str],
                 first: Column, later: Column, chunk: Column, name: str = "partner",
-                dedupe_on: list[str] | None = None) -> DataFrame:
+                dedupe_on: list[str] | None = None, keep_open: bool = False) -> DataFrame:
     """Rows where ``first`` holds, with the first later row of the key where
     ``later`` holds (any rows may lie between) as struct ``name``.
 
     ``fields`` must start with the ordering columns so the struct minimum is
-    the earliest qualifying row.
+    the earliest qualifying row.  With ``keep_open``, rows that no such row
+    follows stay, with null in ``name``.
     """
     cand = F.when(later, F.struct(*[F.col(f) for f in fields]))
     out = keyed_scan(df, keys, order, [Suffix(name, "min", cand)], chunk, dedupe_on)
-    return out.where(first & F.col(name).isNotNull())
+    return out.where(first & (F.lit(keep_open) | F.col(name).isNotNull()))

@@ -41,7 +41,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
 
 
-def read_landed_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+def read_landed_stream(spark: SparkSession, source: str, schema: T.StructType | str, max_files: int | None = None) -> DataFrame:
     """Parquet files landing in ``source`` as a stream; a micro-batch takes at
     most ``max_files`` of them, or all that are new."""
     reader = spark.readStream.schema(schema)
