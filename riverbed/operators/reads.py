@@ -16,7 +16,19 @@ def poll_reads(events: DataFrame, polls: DataFrame, seq: str, low: str, high: st
                block: int = BLOCK) -> DataFrame:
     """One row per distinct ``seq`` of ``events``: its columns, how often it was
     read (``times_read``) and the lowest and highest ``poll_no`` that did
-    (``first_poll``, ``last_poll``; null when none did).
+    (``first_poll``, ``last_poll``; null when none did)."""
+    rest = [c for c in events.columns if c != seq]
+    return (deliveries(events, polls, seq, low, high, block).groupBy("_rb_block", seq)
+            .agg(*[F.first(c).alias(c) for c in rest], F.count("poll_no").alias("times_read"),
+                 F.min("poll_no").alias("first_poll"), F.max("poll_no").alias("last_poll"))
+            .select(*events.columns, "times_read", "first_poll", "last_poll"))
+
+
+def deliveries(events: DataFrame, polls: DataFrame, seq: str, low: str, high: str,
+               block: int = BLOCK) -> DataFrame:
+    """Each distinct ``seq`` of ``events`` once per poll that read it, with its
+    ``poll_no``; once with null if none did.  Rows also carry their ``_rb_block``,
+    by which they are partitioned.
 
     A poll read a position within ``low`` to ``high``, both included; a range
     with a null end or with its start above its end holds nothing.  Positions
@@ -36,8 +48,4 @@ def poll_reads(events: DataFrame, polls: DataFrame, seq: str, low: str, high: st
               .repartition("_rb_block").dropDuplicates(["_rb_block", seq]))
     held = F.col(seq).between(F.col("r._rb_low"), F.col("r._rb_high"))
     joined = single.alias("e").join(ranges.alias("r"), (F.col("e._rb_block") == F.col("r._rb_block")) & held, "left")
-    rest = [c for c in events.columns if c != seq]
-    return (joined.groupBy("e._rb_block", seq)
-            .agg(*[F.first(c).alias(c) for c in rest], F.count("poll_no").alias("times_read"),
-                 F.min("poll_no").alias("first_poll"), F.max("poll_no").alias("last_poll"))
-            .select(*events.columns, "times_read", "first_poll", "last_poll"))
+    return joined.select("e.*", "r.poll_no")
