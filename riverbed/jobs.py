@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 from riverbed.plans import (changelog, clicks, discounts, feeds, ingest, lookups, logins, order_tables,
-                            orders, polls, sensors, shipments, text, trades)
+                            orders, polls, sensors, shipments, status_history, text, trades)
 
 JOBS = {
     # orders
@@ -45,6 +45,7 @@ JOBS = {
     "sensor_running_stats": sensors.sensor_running_stats,
     "sensor_jump_alerts": sensors.sensor_jump_alerts,
     "sensor_silence_alerts": sensors.sensor_silence_alerts,
+    "sensor_outlier_cleaning": sensors.sensor_outlier_cleaning,
     "approx_temperature_quantiles": sensors.approx_temperature_quantiles,
     # clicks
     "click_state_profiles": clicks.click_state_profiles,
@@ -53,6 +54,8 @@ JOBS = {
     "approx_distinct_users_per_window": clicks.approx_distinct_users_per_window,
     "approx_top_pages": clicks.approx_top_pages,
     "click_login_state_as_of": clicks.click_login_state_as_of,
+    "page_parameter_report": clicks.page_parameter_report,
+    "page_flow_report": clicks.page_flow_report,
     # trades
     "trade_change_alerts": trades.trade_change_alerts,
     "trade_ohlc_bars": trades.trade_ohlc_bars,
@@ -69,9 +72,12 @@ JOBS = {
     "shipment_orphans": shipments.shipment_orphans,
     "order_status_upsert": shipments.order_status_upsert,
     "overdue_shipment_alerts": shipments.overdue_shipment_alerts,
+    "order_status_history": status_history.order_status_history,
+    "daily_order_status_report": status_history.daily_order_status_report,
     # tables for reporting
     "order_fact_table": order_tables.order_fact_table,
     "unified_order_table": order_tables.unified_order_table,
+    "revenue_report": order_tables.revenue_report,
     # feeds as one reader took them
     "live_order_discounts": polls.live_order_discounts,
     "multi_feed_watermark": polls.multi_feed_watermark,

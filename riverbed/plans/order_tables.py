@@ -70,3 +70,18 @@ def unified_order_table(spark: SparkSession, root: str, out_dir: str | None = No
         "source", "place.time", "place.name", "place.major", "place.minor", "raw")
     paths = routed_outputs({"orders": orders, "rejected": rejected}, output_dir(spark, "unified_order_table", out_dir))
     return spark.read.parquet(paths["orders"])
+
+
+REVENUE_REPORT_SQL = """
+SELECT CASE GROUPING_ID(day_start_ms, status) WHEN 0 THEN 'status' WHEN 1 THEN 'day' ELSE 'total' END AS level,
+       day_start_ms, status, COUNT(*) AS orders, COUNT_IF(amount IS NULL) AS unpriced,
+       COALESCE(SUM(amount), 0.0D) AS gross, COALESCE(SUM(net), 0.0D) AS net
+FROM (SELECT *, FLOOR(order_ms / 86400000) * 86400000 AS day_start_ms FROM order_facts)
+GROUP BY GROUPING SETS ((day_start_ms, status), (day_start_ms), ())
+"""
+
+
+def revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day and shipment status, with a subtotal per day and a total, in SQL over the order table."""
+    order_fact_table(spark, root).createOrReplaceTempView("order_facts")
+    return spark.sql(REVENUE_REPORT_SQL)

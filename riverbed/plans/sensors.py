@@ -213,3 +213,22 @@ def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int =
               quantiles("temperature", [0.5, 0.95, 0.99], accuracy).alias("_q")))
     return q.select("sensor_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99"))
+
+
+def sensor_outlier_cleaning(spark: SparkSession, root: str, limit: float = 10.0, out_dir: str | None = None) -> DataFrame:
+    """Per sensor and UTC day: the exact median temperature, and the average without outliers.
+
+    Readings more than ``limit`` degrees from their day's median are outliers and
+    go to the ``outliers`` output.  The median is taken from counts per
+    temperature, so a busy sensor's readings are reduced before the shuffle."""
+    df = distinct_arrivals(readings(spark, root).where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))) \
+        .withColumn("day_start_ms", tumble_start("reading_ms", 86_400_000))
+    day = ["sensor_id", "day_start_ms"]
+    medians = df.groupBy(*day).agg(F.percentile("temperature", F.lit(0.5)).alias("median_temperature"))
+    judged = computed_once(df.join(medians, day).withColumn("outlier", F.round(F.abs(F.col("temperature") - F.col("median_temperature")), 6) > limit))
+    clean = F.when(~F.col("outlier"), F.col("temperature"))
+    report = judged.groupBy(*day, "median_temperature").agg(F.count(clean).alias("n_clean"), F.count(F.when(F.col("outlier"), 1)).alias("n_outliers"),
+                                                            F.avg(clean).alias("avg_temperature"))
+    paths = routed_outputs({"report": report, "outliers": judged.where("outlier").select(*SENSOR_COLUMNS)},
+                           output_dir(spark, "sensor_outlier_cleaning", out_dir))
+    return spark.read.parquet(paths["report"])

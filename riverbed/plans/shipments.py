@@ -47,7 +47,8 @@ def order_shipment_window_join(spark: SparkSession, root: str,
 
 
 def normalised_status() -> F.Column:
-    return F.upper(F.trim(F.col("status")))
+    """The status in upper case, without white space around it."""
+    return F.upper(F.regexp_replace("status", r"^\s+|\s+$", ""))
 
 
 def order_fulfillment_latency(spark: SparkSession, root: str) -> DataFrame:
