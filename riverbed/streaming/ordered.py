@@ -80,18 +80,20 @@ Step = Callable[[DataFrame, Progress], tuple[DataFrame, DataFrame]]
 class OrderedStream:
     """A restartable job that applies ``step`` to ``feeds`` in event-time order.
 
-    ``key`` names the column of the results that holds the feeds' key.  Everything
-    the job writes lies under ``folder``.
+    ``key`` names the column of the results that holds the feeds' key.  Kept events
+    may carry a note, of type ``notes``, from one step to the next, such as a total so
+    far.  Everything the job writes lies under ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feeds: list[Feed], step: Step, key: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, feeds: list[Feed], step: Step, key: str, notes: str = "boolean") -> None:
         self.spark, self.folder, self.feeds, self.step, self.key = spark, folder.rstrip("/"), feeds, step, key
+        self.notes = notes
         self.tables = BatchTables(spark, self.folder)
         self.schema = self._union([spark.createDataFrame([], f.schema) for f in feeds]).schema
 
     def _union(self, rows: list[DataFrame]) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                      [f.as_events(df) for f, df in zip(self.feeds, rows, strict=True)])
+                      [f.as_events(df) for f, df in zip(self.feeds, rows, strict=True)]).withColumn("note", F.lit(None).cast(self.notes))
 
     def run(self, max_files: int | None = None) -> StreamingQuery:
         """Process all files that have landed since the last run, then stop."""

@@ -1,4 +1,4 @@
-"""Patterns, silences and login bursts on running streams.
+"""Patterns, silences, bursts, sessions and running state on streams.
 
 Each function here is a *step* for :class:`~riverbed.streaming.ordered.OrderedStream`:
 it gets events in which nothing is missing up to ``progress.until_ms``, returns what
@@ -7,16 +7,23 @@ is certain by then, and keeps the events that later ones can still turn into a r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import bisect
+import itertools
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.operators.joins import asof_join
 from riverbed.operators.patterns import followed_by, with_next
 from riverbed.operators.scan import TIME_CHUNK_MS, Prefix, Shift, keyed_scan, time_chunk
+from riverbed.operators.whole_windows import WindowFunction, apply_to_windows
+from riverbed.operators.windows import sessionize
 from riverbed.plans import logins
 from riverbed.sinks.outputs import computed_once
-from riverbed.streaming.jobs import SENSOR_SCHEMA
+from riverbed.streaming.jobs import ORDER_SCHEMA, SENSOR_SCHEMA
 from riverbed.streaming.ordered import Feed, OrderedStream, Progress, Step, rows_of
 
 LOGIN_SCHEMA = "user_id string, action string, login_ms bigint, arrival_seq bigint"
@@ -133,6 +140,60 @@ def login_bursts(limit_ms: int, chunk_ms: int = TIME_CHUNK_MS) -> Step:
     return step
 
 
+def whole_sessions(feed: str, gap_ms: int, function: WindowFunction, schema: str, chunk_ms: int = TIME_CHUNK_MS) -> Step:
+    """Hand each session's complete rows to a function once nothing can join it any more.
+
+    The rows carry ``session_start_ms`` beside the feed's columns; see
+    :func:`~riverbed.operators.whole_windows.apply_to_windows`.
+    """
+    def step(events: DataFrame, progress: Progress) -> tuple[DataFrame, DataFrame]:
+        tagged = computed_once(sessionize(events, ["key"], "event_ms", ["event_ms", "event_id"], gap_ms, time_chunk("event_ms", chunk_ms)))
+        session = ["key", "session_start_ms"]
+        last = tagged.groupBy(*session).agg(F.max("event_ms").alias("_rb_last"))
+        over = last.where(F.lit(progress.ended) | (F.col("_rb_last") + F.lit(gap_ms) <= F.lit(progress.until_ms)))
+        rows = tagged.join(over, session, "left_semi").select(*session, "event_ms", "event_id", f"{feed}.*")
+        return (apply_to_windows(rows, session, ["event_ms", "event_id"], function, schema),
+                tagged.join(over, session, "left_anti").drop("session_start_ms"))
+
+    return step
+
+
+def state_as_of(facts: str, versions: str, payload: list[str], name: str, chunk_ms: int = TIME_CHUNK_MS) -> Step:
+    """Attach to each event of the feed ``facts`` the latest one of ``versions`` at or before it, as struct ``name``.
+
+    One version per key is kept: its latest.
+    """
+    def step(events: DataFrame, _progress: Progress) -> tuple[DataFrame, DataFrame]:
+        fact, version = (events.where(F.col("feed") == f) for f in (facts, versions))
+        v = version.select("key", "event_ms", "event_id", *[F.col(f"{versions}.{c}").alias(c) for c in payload])
+        joined = asof_join(fact.select("key", "event_ms", "event_id", facts), v, ["key"], "event_ms", "event_id", "event_ms",
+                           ["event_ms", "event_id"], payload, time_chunk("_rb_t", chunk_ms), name)
+        latest = version.groupBy("key").agg(F.max_by(F.struct(*version.columns), F.struct("event_ms", "event_id")).alias("r"))
+        return joined.select(f"{facts}.*", name), latest.select("r.*")
+
+    return step
+
+
+def expiring_totals(feed: str, value: str, key: str, ttl_ms: int, chunk_ms: int = TIME_CHUNK_MS) -> Step:
+    """Running totals that start again after more than ``ttl_ms`` without an event.
+
+    A key's latest event is kept with the total so far, until the total has
+    expired; quiet keys leave nothing behind.
+    """
+    def step(events: DataFrame, progress: Progress) -> tuple[DataFrame, DataFrame]:
+        chunk, order = time_chunk("event_ms", chunk_ms), ["event_ms", "event_id"]
+        tagged = sessionize(events, ["key"], "event_ms", order, ttl_ms, chunk)
+        amount = F.coalesce("note", F.col(f"{feed}.{value}"))
+        totals = computed_once(keyed_scan(tagged, ["key", "session_start_ms"], order, [Prefix("total", "sum", amount)], chunk))
+        total = F.coalesce("total", F.lit(0.0))
+        last = totals.groupBy("key").agg(F.max_by(F.struct(*[c for c in events.columns if c not in ("key", "note")], total.alias("note")),
+                                                  F.struct(*order)).alias("r"))
+        kept = last.select("key", "r.*").where(F.col("event_ms") + F.lit(ttl_ms) >= F.lit(progress.until_ms)).select(*events.columns)
+        return totals.where("note IS NULL").select(F.col("key").alias(key), F.col("event_id").alias("arrival_seq"), total.alias("running_total")), kept
+
+    return step
+
+
 def _login_stream(spark: SparkSession, folder: str, source: str, step: Step, delay_ms: int) -> OrderedStream:
     return OrderedStream(spark, folder, [Feed("login_events", source, LOGIN_SCHEMA, "user_id", "login_ms", delay_ms=delay_ms)], step, "user_id")
 
@@ -167,3 +228,35 @@ def login_burst_stream(spark: SparkSession, logins: str, clicks: str, folder: st
     feeds = [Feed("login_events", logins, LOGIN_SCHEMA, "user_id", "login_ms", delay_ms=delay_ms),
              Feed("page_clicks", clicks, CLICK_SCHEMA, "user_id", "click_ms", delay_ms=delay_ms)]
     return OrderedStream(spark, folder, feeds, login_bursts(limit_ms), "user_id")
+
+
+def click_login_state_stream(spark: SparkSession, clicks: str, logins: str, folder: str, delay_ms: int = DELAY_MS) -> OrderedStream:
+    """Each click with the user's latest login-feed action, in struct ``login``, from two feeds."""
+    feeds = [Feed("page_clicks", clicks, CLICK_SCHEMA, "user_id", "click_ms", delay_ms=delay_ms),
+             Feed("login_events", logins, LOGIN_SCHEMA, "user_id", "login_ms", delay_ms=delay_ms)]
+    return OrderedStream(spark, folder, feeds, state_as_of("page_clicks", "login_events", ["action"], "login"), "user_id")
+
+
+def expiring_total_stream(spark: SparkSession, source: str, folder: str, ttl_ms: int = 3_600_000, delay_ms: int = DELAY_MS) -> OrderedStream:
+    """Running total per customer that is forgotten after ``ttl_ms`` without an order."""
+    feed = Feed("order_events", source, ORDER_SCHEMA, "customer_id", "order_ms", delay_ms=delay_ms)
+    return OrderedStream(spark, folder, [feed], expiring_totals("order_events", "amount", "customer_id", ttl_ms), "customer_id", "double")
+
+
+def median_temperature(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Exact median of a sensor's session, from counts per temperature."""
+    counts: Counter[float] = Counter()
+    for rows in parts:
+        counts.update(rows["temperature"].dropna().value_counts().to_dict())
+    n = sum(counts.values())
+    values = sorted(counts.items())
+    at = list(itertools.accumulate(c for _, c in values))
+    middle = [values[bisect.bisect_right(at, i)][0] for i in ((n - 1) // 2, n // 2)] if n else [None]
+    yield pd.DataFrame({"sensor_id": [key[0]], "session_start_ms": [key[1]], "n": [n], "median": [sum(middle) / len(middle) if n else None]})
+
+
+def session_median_stream(spark: SparkSession, source: str, folder: str, gap_ms: int = 600_000, delay_ms: int = DELAY_MS) -> OrderedStream:
+    """Median temperature of each session of a sensor: readings at most ``gap_ms`` apart."""
+    feed = Feed("sensor_readings", source, SENSOR_SCHEMA, "sensor_id", "reading_ms", delay_ms=delay_ms)
+    step = whole_sessions("sensor_readings", gap_ms, median_temperature, "sensor_id string, session_start_ms long, n long, median double")
+    return OrderedStream(spark, folder, [feed], step, "sensor_id")
