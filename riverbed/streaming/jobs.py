@@ -13,20 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from riverbed.operators.scan import Prefix, keyed_scan, seq_chunk
 from riverbed.plans.ingest import parse_csv_orders, relay
 from riverbed.plans.orders import CUSTOMER_ORDER_STATS_SQL, ORDERS_VIEW
 from riverbed.session import RECOMMENDED_CONF
+from riverbed.sinks.batch_tables import BatchTables
 from riverbed.sinks.keyed_table import KeyedTable
 from riverbed.sinks.outputs import computed_once
 from riverbed.sources.files import landed_text, numbered_lines
 from riverbed.streaming.event_time import timed_interval_join, with_event_time
-from riverbed.streaming.stateful import STATE_NAME, running_totals, sum_changelog_stream
+from riverbed.streaming.stateful import sum_changelog_stream
 
 ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
@@ -62,37 +64,69 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return q
 
 
-def resumable_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     max_files: int | None = 1) -> StreamingQuery:
-    """Running total per customer for each event, appended to Parquet at
-    ``out_dir``.  The file sink records each committed batch in its log, so
-    a restart neither loses nor repeats rows."""
-    use_rocksdb_state(spark)
-    totals = running_totals(read_order_stream(spark, source, max_files)) \
-        .select("customer_id", "arrival_seq", "running_total")
-    return run_available(totals.writeStream.format("parquet").outputMode("append")
-                         .option("path", out_dir).option("checkpointLocation", checkpoint))
+STATE = "customer_id string, total double, count long, last_seq long"
 
 
-def replay_safe_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       max_files: int | None = 1,
-                       after_write: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Per-customer order counter; each micro-batch overwrites its own
-    ``batch_id=N`` folder, so re-running a batch (after a failure, or on
-    restart from the checkpoint) rewrites the same rows.  ``after_write`` is
-    called with the batch id once its rows are written (a hook for failure
-    drills)."""
-    use_rocksdb_state(spark)
-    counts = running_totals(read_order_stream(spark, source, max_files), value=None) \
-        .select("customer_id", "arrival_seq", F.col("running_count").alias("order_count"))
+def running_total_job(spark: SparkSession, source: str, out_dir: str, checkpoint: str, columns: dict[str, str],
+                      max_files: int | None = 1, state: DataFrame | None = None, only: Column | None = None,
+                      after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Running total and count per customer for each order event.
+
+    ``columns`` names the output columns for ``running_total`` and
+    ``running_count``.  Each micro-batch scans its events together with one row
+    per customer that sums up all earlier ones, so a busy customer is spread over
+    tasks.  It overwrites its own ``batch_id=N`` folder: a batch that runs again
+    writes the same rows.  Events that an earlier batch applied are skipped; a new
+    one behind its customer's last would change totals that are already out, so
+    it fails the job instead of being lost.
+    """
+    tables = BatchTables(spark, f"{checkpoint}/tables")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        before = state.select(*tables.load("totals", -1, STATE).columns) if state is not None and batch_id == 0 \
+            else tables.load("totals", batch_id - 1, STATE)
+        events = df.select("customer_id", "amount", "arrival_seq")
+        if state is not None:  # what the job before this one applied
+            applied = state.select("customer_id", F.col("last_seq").alias("_rb_applied"))
+            events = events.join(applied, "customer_id", "left") \
+                .where(F.col("_rb_applied").isNull() | (F.col("arrival_seq") > F.col("_rb_applied"))).drop("_rb_applied")
+        fresh = not_in_earlier_batches(events, out_dir, batch_id)
+        rows = before.select("customer_id", F.col("total").alias("amount"), F.col("last_seq").alias("arrival_seq"), "count", F.lit(0).alias("_rb_new")) \
+            .unionByName(fresh.select("customer_id", "amount", "arrival_seq", F.lit(1).cast("long").alias("count"), F.lit(1).alias("_rb_new")))
+        is_new = F.col("_rb_new") == 1
+        running = keyed_scan(rows, ["customer_id"], ["_rb_new", "arrival_seq"],
+                             [Prefix("running_total", "sum", F.col("amount")), Prefix("running_count", "sum", F.col("count")),
+                              Prefix("_rb_last", "max", F.when(~is_new, F.col("arrival_seq")))],
+                             F.when(is_new, seq_chunk("arrival_seq")).otherwise(-(1 << 62))).where(is_new)
+        values = {"running_total": F.coalesce("running_total", F.lit(0.0)), "running_count": F.col("running_count")}
+        behind = F.concat(F.lit("customer "), "customer_id", F.lit(": new event "), "arrival_seq", F.lit(" arrived behind the last one applied"))
+        in_order = F.coalesce(F.col("arrival_seq") > F.col("_rb_last"), F.lit(True)) | F.raise_error(behind).cast("boolean")
+        running.where(in_order).select("customer_id", "arrival_seq", *[values[c].alias(name) for c, name in columns.items()]) \
+            .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        after = rows.groupBy("customer_id").agg(F.sum("amount").alias("total"), F.sum("count").alias("count"), F.max("arrival_seq").alias("last_seq"))
+        tables.save(after, "totals", batch_id)
+        tables.forget(["totals"], batch_id - 2)
         if after_write is not None:
             after_write(batch_id)
 
-    return run_available(counts.writeStream.foreachBatch(write_batch)
-                         .option("checkpointLocation", checkpoint))
+    orders = read_order_stream(spark, source, max_files)
+    return run_available((orders if only is None else orders.where(only)).writeStream
+                         .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+
+
+def resumable_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                     max_files: int | None = 1) -> StreamingQuery:
+    """Running total per customer for each event; a restart neither loses nor repeats rows."""
+    return running_total_job(spark, source, out_dir, checkpoint, {"running_total": "running_total"}, max_files)
+
+
+def replay_safe_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                       max_files: int | None = 1,
+                       after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Per-customer order counter whose output stays the same when a batch runs
+    again.  ``after_write`` is called with the batch id once its rows are written
+    (a hook for failure drills)."""
+    return running_total_job(spark, source, out_dir, checkpoint, {"running_count": "order_count"}, max_files, after_write=after_write)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -167,12 +201,12 @@ def stream_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoin
         .option("checkpointLocation", checkpoint))
 
 
-def export_state(spark: SparkSession, checkpoint: str, key: str = "customer_id") -> DataFrame:
-    """The keyed state of a stopped running-total job as a table: one row
-    per key with total, count and last_seq."""
-    st = (spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint))
-    return st.select(F.col("key").getField(key).alias(key), "value.total", "value.count",
-                     "value.last_seq")
+def export_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The state of a stopped running-total job as a table: one row per
+    customer with total, count and last_seq."""
+    totals = BatchTables(spark, f"{checkpoint}/tables").all("totals", spark.createDataFrame([], STATE).schema)
+    last = totals.agg(F.max("batch_id")).first()[0]
+    return totals.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def totals_from_state(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -180,21 +214,17 @@ def totals_from_state(spark: SparkSession, source: str, out_dir: str, checkpoint
                       max_seq: int | None = None, state_partitions: int | None = None,
                       max_files: int | None = 1) -> StreamingQuery:
     """Running totals over the events with ``min_seq < arrival_seq <= max_seq``,
-    seeded from ``state`` (see :func:`export_state`).  A fresh checkpoint may
-    use a different number of state partitions."""
-    use_rocksdb_state(spark)
-    stream = read_order_stream(spark, source, max_files)
+    going on from ``state`` (see :func:`export_state`), possibly with another
+    number of partitions."""
+    only = F.lit(True)
     if min_seq is not None:
-        stream = stream.where(F.col("arrival_seq") > F.lit(min_seq))
+        only &= F.col("arrival_seq") > F.lit(min_seq)
     if max_seq is not None:
-        stream = stream.where(F.col("arrival_seq") <= F.lit(max_seq))
-    totals = running_totals(stream, initial_state=state) \
-        .select("customer_id", "arrival_seq", "running_total")
+        only &= F.col("arrival_seq") <= F.lit(max_seq)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or before))
-        return run_available(totals.writeStream.format("parquet").outputMode("append")
-                             .option("path", out_dir).option("checkpointLocation", checkpoint))
+        return running_total_job(spark, source, out_dir, checkpoint, {"running_total": "running_total"}, max_files, state, only)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 

@@ -1,13 +1,8 @@
-"""Keyed state for streams: per-key running totals and counts.
-
-Spark rejects ``OVER`` windows on streams and update-mode aggregates emit
-one row per key per micro-batch, so a per-event running value needs keyed
-state.  :class:`RunningTotals` keeps, per key, the running sum, the event
-count and the last arrival position applied.  Each micro-batch's rows of a
-key are sorted by arrival position.  Positions applied before are replays and
-are skipped; a new event behind the last applied one would change totals that
-are already out, so it fails the job instead of being lost.  State lives in the checkpoint, so a restarted query continues
-where it stopped.
+"""Keyed state for streams: click profiles and changelogs of sums.
+
+Each processor keeps a key's state in Spark's state store, in the checkpoint, so a
+restarted query continues where it stopped.  A micro-batch's rows of a key are
+handled in arrival order; positions at or below the last one applied are skipped.
 """
 
 from __future__ import annotations
@@ -30,96 +25,6 @@ from riverbed.session import ship_package
 # module's code along with the processor instead of a reference to it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_NAME = "acc"
-STATE_SCHEMA = T.StructType([T.StructField("total", T.DoubleType()),
-                             T.StructField("count", T.LongType()),
-                             T.StructField("last_seq", T.LongType())])
-
-
-class RunningTotals(StatefulProcessor):
-    """Emit ``key, seq, running_total, running_count`` for every new event."""
-
-    def __init__(self, key: str, seq: str, value: str | None):
-        self.key, self.seq, self.value = key, seq, value
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState(STATE_NAME, STATE_SCHEMA)
-        position = T.StructType([T.StructField("seq", T.LongType())])
-        self.applied = handle.getListState("applied", position)
-        self.handed_over = handle.getValueState("handed_over", position)
-
-    def _check_replays(self, key, behind: set[int]) -> None:
-        """Raises if a position behind the last one was never applied.  Those up
-        to a handed-over state's last position count as applied by its job."""
-        if behind and self.handed_over.exists():
-            start = self.handed_over.get()[0]
-            behind = {s for s in behind if s > start}
-        if behind and self.applied.exists():
-            for (seq,) in self.applied.get():
-                behind.discard(seq)
-        if behind:
-            raise ValueError(f"{self.key} {key[0]}: new event at {self.seq} {min(behind)} arrived behind the last one applied")
-
-    def _current(self) -> tuple[float, int, int]:
-        if self.acc.exists():
-            total, count, last = self.acc.get()
-            return float(total), int(count), int(last)
-        return 0.0, 0, -(1 << 62)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        total, count, last = self._current()
-        self._check_replays(key, set(pdf.loc[pdf[self.seq] <= last, self.seq].tolist()))
-        pdf = (pdf[pdf[self.seq] > last].drop_duplicates(subset=[self.seq])
-               .sort_values(self.seq, kind="mergesort"))
-        if pdf.empty:
-            return
-        if self.value is not None:
-            amounts = pd.to_numeric(pdf[self.value], errors="coerce").fillna(0.0).to_numpy()
-        else:
-            amounts = np.zeros(len(pdf))
-        running = total + np.cumsum(amounts)
-        counts = count + np.arange(1, len(pdf) + 1)
-        self.acc.update((float(running[-1]), int(counts[-1]), int(pdf[self.seq].iloc[-1])))
-        self.applied.appendList([(int(s),) for s in pdf[self.seq]])
-        yield pd.DataFrame({self.key: key[0], self.seq: pdf[self.seq].to_numpy(),
-                            "running_total": running, "running_count": counts})
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.acc.update((float(row["total"]), int(row["count"]), int(row["last_seq"])))
-        self.handed_over.update((int(row["last_seq"]),))
-
-    def close(self) -> None:
-        pass
-
-
-def output_schema(key: str, seq: str) -> T.StructType:
-    return T.StructType([T.StructField(key, T.StringType()), T.StructField(seq, T.LongType()),
-                         T.StructField("running_total", T.DoubleType()),
-                         T.StructField("running_count", T.LongType())])
-
-
-def running_totals(stream: DataFrame, key: str = "customer_id", seq: str = "arrival_seq",
-                   value: str | None = "amount", initial_state: DataFrame | None = None) -> DataFrame:
-    """Per-event running sum and count per ``key`` on a stream (or a batch
-    DataFrame, which is processed as one step).
-
-    ``initial_state`` seeds the state: one row per key with ``total``,
-    ``count`` and ``last_seq``; see :func:`riverbed.streaming.jobs.export_state`.
-    """
-    ship_package(stream.sparkSession)
-    cols = [key, seq] + ([value] if value else [])
-    grouped = stream.select(*cols).groupBy(key)
-    kwargs = {}
-    if initial_state is not None:
-        kwargs["initialState"] = initial_state.select(key, "total", "count", "last_seq").groupBy(key)
-    return grouped.transformWithStateInPandas(
-        statefulProcessor=RunningTotals(key, seq, value),
-        outputStructType=output_schema(key, seq),
-        outputMode="Append", timeMode="None", **kwargs)
-
-
 PROFILE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("arrival_seq", T.LongType()),
     T.StructField("click_count", T.LongType()), T.StructField("path", T.StringType()),
