@@ -31,12 +31,6 @@ def sliding_starts(ts_ms: str | Column, size_ms: int, slide_ms: int) -> Column:
     return F.transform(F.sequence(first, last), lambda k: k * F.lit(slide_ms))
 
 
-def with_sliding_window(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int,
-                        name: str = "window_start_ms") -> DataFrame:
-    """One row per (input row, sliding window that holds it)."""
-    return df.withColumn(name, F.explode(sliding_starts(ts_ms, size_ms, slide_ms)))
-
-
 def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap_ms: int,
                chunk: Column, name: str = "session_start_ms",
                dedupe_on: list[str] | None = None, number: str | None = None) -> DataFrame:

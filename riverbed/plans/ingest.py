@@ -45,11 +45,6 @@ def csv_order_scan(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.read.parquet(paths["orders"])
 
 
-def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed CSV lines that do not parse."""
-    return parse_csv_orders(csv_lines(spark, root))[1]
-
-
 def orders_as_json(valid: DataFrame) -> DataFrame:
     """One JSON object per valid line, keys orderId, customer, amount; the
     amount keeps two decimals."""
@@ -58,16 +53,19 @@ def orders_as_json(valid: DataFrame) -> DataFrame:
     return valid.select("file_name", "line_no", obj.alias("json"))
 
 
-def csv_orders_to_json(spark: SparkSession, root: str) -> DataFrame:
-    """Valid landed CSV order lines converted to JSON objects."""
-    return orders_as_json(parse_csv_orders(csv_lines(spark, root))[0])
+def convert_order_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write each valid CSV order line as a JSON object to ``out_dir/json`` and the
+    others as they are to ``out_dir/quarantine``; returns the objects by line."""
+    parsed = computed_once(parse_csv_order_line(lines.select(*LINE_COLUMNS)))
+    docs = orders_as_json(parsed.where("ok"))
+    write_json_lines(docs, f"{out_dir}/json")
+    routed_outputs({"quarantine": parsed.where(~F.col("ok")).select(*LINE_COLUMNS)}, out_dir)
+    return docs
 
 
-def write_with_quarantine(good: DataFrame, bad: DataFrame, out_dir: str,
-                          fmt: str = "parquet") -> None:
-    """Write good rows to ``out_dir/data`` and rejected rows to ``out_dir/quarantine``."""
-    good.write.mode("overwrite").format(fmt).save(f"{out_dir}/data")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+def csv_orders_to_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid landed CSV order lines converted to JSON objects, the others quarantined."""
+    return convert_order_lines(csv_lines(spark, root), output_dir(spark, "csv_orders_to_json", out_dir))
 
 
 def write_json_lines(docs: DataFrame, out_dir: str) -> None:
