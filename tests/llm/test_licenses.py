@@ -1,6 +1,9 @@
 """License notices among ordinary sentences; the texts are made up for the test."""
 
-from riverbed.llm.licenses import NOTICES, find_licenses
+import random
+
+from riverbed.llm import licenses
+from riverbed.llm.licenses import FULL_TEXTS, NOTICES, WORD, WORDINGS, find_licenses
 
 TEXTS = {
     1: ("Some prose.\nReleased under the MIT License.\nMore.", ["MIT"]),
@@ -42,3 +45,49 @@ def test_notices_inside_paragraphs(spark):
     for r in sorted(find_licenses(df).collect(), key=lambda r: (r.doc_id, r.start)):
         got[r.doc_id].append(texts[r.doc_id][0][r.start:r.end])
     assert got == {i: found for i, (_, found) in texts.items()}
+
+
+def wrapped(text, width):
+    """A text in lines of a comment."""
+    lines, line = [], "#"
+    for word in text.split():
+        if len(line) + len(word) > width:
+            lines.append(line)
+            line = "#"
+        line += " " + word
+    return "\n".join([*lines, line])
+
+
+def test_names_versions_and_missing_words_decide():
+    known = licenses.Notices(WORDINGS)
+    for text in ("Licensed under the Apache License, Version 1.1.", "Licensed under the GNU General Public License, version 1.", "Licensed under CC BY 3.0.",
+                 "All copyright and related rights reserved.", "Redistribution and use", "Permission is hereby granted, free of charge, to any person"):
+        assert list(known.find(text)) == [], text
+
+
+def test_notices_over_several_lines_are_one():
+    known = licenses.Notices(WORDINGS)
+    for name, text in FULL_TEXTS:
+        lines = wrapped(text, 70)
+        found = list(known.find(f"Copyright 2024 Jane Doe\n\n{lines}\n\nimport os\n"))
+        assert [(v[0], v[2], v[3]) for _, _, v in found] == [(name, [], [])], name
+    header = "\n".join(["Licensed under the Apache License, Version 2.0 (the \"License\");", "you may not use this file except in compliance with the License.",
+                        "You may obtain a copy of the License at", "", "    http://www.apache.org/licenses/LICENSE-2.0"])
+    assert [(a, b, v[0], v[2:]) for a, b, v in known.find(header)] == [(0, len(header), "Apache-2.0", ([], []))]
+
+
+def test_ranking_by_compression_finds_the_closest_wording():
+    """Blocks with changed words, compared with every wording."""
+    rng, known = random.Random(5), licenses.Notices(WORDINGS)
+    for _ in range(300):
+        name, text = rng.choice(WORDINGS)
+        words = text.split()
+        for _ in range(rng.randint(0, max(1, len(words) // 12))):
+            words[rng.randrange(len(words))] = rng.choice(["software", "work", "the", "2.0", "3", "GNU", "notice"])
+        block = " ".join(words)
+        held = WORD.findall(block.lower())
+        every = [(sum(map(len, d)), n) for n, w in known.wordings if (d := licenses.differences(held, w))]
+        got = known.judge(block)
+        least = min(every, default=(None, None))[0]
+        assert (got is None) == (not every), block
+        assert got is None or (len(got[2]) + len(got[3]), got[0]) in [e for e in every if e[0] == least], block
