@@ -196,6 +196,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Corpus stage: documents that hold a benchmark passage go."""
+    """Corpus stage: documents that hold a benchmark passage go.
+
+    Matches are known by id: rows without one stay, and of rows that share an id
+    all go if one does."""
     found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
     return docs.join(found.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)

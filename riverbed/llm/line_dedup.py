@@ -25,9 +25,12 @@ WINDOW = 2
 # scripts that put no spaces between words.
 LONG_WORDS, LONG_BYTES = 8, 100
 
+# White space around a line, such as the end of one that was written with CRLF.
+TRIMMED = r"btrim(x, ' \t\r\f\u000B')"
+
 # Position and hash of each line that is not blank, and whether it is long.
-LINES = f"""filter(transform(split(text, '\\n'), (x, i) -> struct(i as at, xxhash64(x) as h, trim(x) = '' as blank,
-                   octet_length(trim(x)) >= {LONG_BYTES} or size(split(trim(x), '\\\\s+')) >= {LONG_WORDS} as long)),
+LINES = f"""filter(transform(split(text, '\\n'), (x, i) -> struct(i as at, xxhash64(x) as h, {TRIMMED} = '' as blank,
+                   octet_length({TRIMMED}) >= {LONG_BYTES} or size(split({TRIMMED}, '\\\\s+')) >= {LONG_WORDS} as long)),
                    x -> not x.blank)"""
 
 
@@ -52,6 +55,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A run is an inclusive range of line numbers: a long line, or at least
     ``window`` lines, that occur in the same order earlier, in a document with a
     smaller id or further up in the same one.  Blank lines neither count nor break a run.
+    With ``window=1`` every repeated line is a run, however short.
     """
     windows = _windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window)
     repeated = windows.select("id", "pick", "pick_hash").distinct().groupBy("pick_hash").count() \
@@ -99,9 +103,11 @@ def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Corpus stage: cut repeated line runs; ``n_chars`` follows the new text."""
-    out = drop_repeated_lines(docs)
+    """Corpus stage: cut repeated line runs; ``n_chars`` follows the new text.
+    All other columns stay as they are, whatever their names."""
+    own = {c: f"__own_{c}" for c in ("line_runs", "lines_removed") if c in docs.columns}
+    out = drop_repeated_lines(docs.withColumnsRenamed(own))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.select(*docs.columns)
+    return out.drop("line_runs", "lines_removed").withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)

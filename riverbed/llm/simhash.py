@@ -203,6 +203,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Corpus stage: of each near-duplicate group only the smallest id stays,
-    and rows without an id stay too."""
+    with all rows that share it.  Rows without an id stay too."""
     gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)

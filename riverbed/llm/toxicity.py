@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.common import small_batches, stored
@@ -147,8 +147,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     At most ``MAX_LABELLED`` labelled texts are used, picked by a hash of their
     id.  Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` per row.
     Texts that are null or have no words get the score of a text without any
-    sign of toxicity.  Without labels of both kinds every score is the share of
-    toxic labels, or 0 if there are none.
+    sign of toxicity.  The word list keeps the ``MAX_TERMS`` terms with the highest
+    odds.  With fewer than ``FOLDS`` texts of a label the scores are not calibrated.
+    If no text, or only a held-out one, has one of the labels, every score is the
+    share of toxic labels, or 0 if there are none.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -157,9 +159,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, MAX_LABELLED / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Folds are dealt within each label, so a rare one is in as many of them as it can be.
+    dealt = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")) % FOLDS
     # The bound on labelled rows is what allows the broadcast.
-    rows = texts.join(F.broadcast(picked.limit(2 * MAX_LABELLED)), "doc_id") \
-        .select("toxic", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold"), "text")
+    rows = texts.join(F.broadcast(picked.limit(2 * MAX_LABELLED).withColumn("fold", dealt)), "doc_id").select("toxic", "fold", "text")
     rows = stored(rows, "labelled-texts")
     lexicon = _learn_lexicon(rows)
     train = stored(_featured(rows.select("toxic", "fold", F.col("fold").alias("f"), "text"), lexicon, "toxic int, fold int"), "labelled-features")
@@ -167,15 +170,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     seen = {(r[0], r[1]): r[2] for r in train.groupBy("label", F.col("fold") == 0).count().collect()}
     scored = _featured(texts.select("doc_id", F.lit(None).cast("int").alias("fold"), "text"), lexicon,
                        f"doc_id {docs.schema[id_col].dataType.simpleString()}")
-    if len(seen) == 4:
+    if {(0.0, False), (1.0, False)} <= seen.keys():
         trees = GBTClassifier(maxIter=TREES, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(train.where("fold > 0"))
         margin = vector_to_array("rawPrediction")[1]
-        fitted = trees.transform(train.where("fold = 0")).select("label", margin.alias("margin"))
-        curve = IsotonicRegression(featuresCol="margin", predictionCol="level").fit(fitted)
         scored = trees.transform(scored.withColumn("features", array_to_vector("features"))).withColumn("margin", margin)
-        # A trace of the margin keeps the order among texts on one step of the curve.
-        score = 0.99 * F.col("level") + 0.01 / (1 + F.exp(-2 * F.col("margin")))
-        scored = curve.transform(scored.select("doc_id", "margin")).withColumn("score", score)
+        score = 1 / (1 + F.exp(-2 * F.col("margin")))
+        if {(0.0, True), (1.0, True)} <= seen.keys():
+            fitted = trees.transform(train.where("fold = 0")).select("label", margin.alias("margin"))
+            curve = IsotonicRegression(featuresCol="margin", predictionCol="level").fit(fitted)
+            scored = curve.transform(scored.select("doc_id", "margin"))
+            # A trace of the margin keeps the order among texts on one step of the curve.
+            score = 0.99 * F.col("level") + 0.01 * score
+        scored = scored.withColumn("score", score)
     else:
         total = sum(seen.values())
         scored = scored.withColumn("score", F.lit(sum(n for (label, _), n in seen.items() if label) / total if total else 0.0))
@@ -188,6 +194,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Corpus stage: documents predicted to be toxic go."""
+    """Corpus stage: documents predicted to be toxic go.
+
+    Verdicts are matched by id: rows without one stay, and of rows that share an
+    id all go if one does."""
     found = score_toxicity(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"])).where("predicted = 1").select("doc_id")
     return docs.join(found.distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
