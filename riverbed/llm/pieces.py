@@ -40,6 +40,9 @@ UNIT = re.compile(r" *(?:[^\W\d_]+|[^\w \n]+|[\d_]+)| +|\n")
 SAMPLED = "doc_id long, sample int, ids array<int>, n_pieces int, log_prob double, perturbed double, " \
           "log_inclusion double, exact boolean"
 END = -1
+# Edges of a path that are looked at first, and more than noise can differ by.
+FIRST_LOOK = 256
+MOST_NOISE = 45.0
 
 
 class Vocabulary:
@@ -175,7 +178,8 @@ class Lattice:
             total = top + np.log(np.add.reduceat(np.exp(w - each), heads))
             after[at[heads]] = total
             weight[e] = w - after[at]
-        order = np.lexsort((-weight, node))
+        # One number that sorts by node, then likeliest first.
+        order = np.argsort(2.0 * node - np.exp(weight), kind="stable")
         node, weight = node[order], np.minimum(weight[order], 0.0)
         count = np.bincount(node, minlength=len(text))
         first = np.cumsum(count) - count
@@ -265,16 +269,23 @@ class Search:
         self.found.append((edges, noise))
         if fixed >= len(edges):
             return
-        log_p = self.lattice.log_p[edges]
-        rest = -np.expm1(log_p[fixed:])
-        if barred:
-            rest[0] -= np.exp(self.lattice.log_p[list(barred)]).sum()
+        blocked = np.exp(self.lattice.log_p[list(barred)]).sum() if barred else 0.0
         node = np.searchsorted(self.lattice.first, edges[fixed], "right")
         if self.lattice.first[node] - self.lattice.first[node - 1] == len(barred) + 1:
-            rest[0] = 0.0
-        before = np.cumsum(log_p) - log_p
-        with np.errstate(divide="ignore"):
-            total = before[fixed:] + np.log(np.maximum(rest, 0.0))
+            blocked = 1.0
+        # Each edge makes the sets after it less likely.  Those too unlikely for any
+        # noise to lift them among the wanted ones are not looked at.
+        reach = fixed + FIRST_LOOK
+        while True:
+            log_p = self.lattice.log_p[edges[:reach]]
+            rest = -np.expm1(log_p[fixed:])
+            rest[0] -= blocked
+            upto = np.cumsum(log_p)
+            with np.errstate(divide="ignore"):
+                total = (upto - log_p)[fixed:] + np.log(np.maximum(rest, 0.0))
+            if reach >= len(edges) or upto[-1] < np.partition(total, -self.samples - 1)[-self.samples - 1] - MOST_NOISE:
+                break
+            reach *= 4
         keys = np.uint64(self.key) + np.arange(len(total), dtype=np.uint64) + np.uint64(len(self.found) << 32)
         bounds = below(total, noise, uniform(keys))
         # No more than one set per sample can still be wanted from this path.
