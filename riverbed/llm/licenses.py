@@ -146,6 +146,8 @@ class Notices:
         self.judge = lru_cache(50_000)(self._judge)
         # A block with more characters differs too much from any wording.
         self.longest = int(1.5 * max((len(text) for _, text in wordings), default=0))
+        # So does one whose number of words is near that of none.
+        self.counts = {n for _, w in self.wordings for n in range(len(w) * 2) if abs(n - len(w)) <= MAX_DIFFERENT * len(w)}
 
     def find(self, text: str) -> Iterator[tuple]:
         """Start, end and verdict of each notice in a text.
@@ -171,10 +173,12 @@ class Notices:
 
     def _judge(self, block: str) -> tuple | None:
         """License, share saved, and missing and added words, if the block words a license."""
+        words = WORD.findall(block.lower())
+        if len(words) not in self.counts:
+            return None
         data = block.encode()
         alone = len(self.plain.compress(data))
         ranked = sorted(((alone - len(c.compress(data))) / alone, -k) for k, c in enumerate(self.known))[::-1]
-        words = WORD.findall(block.lower())
         best = None
         for saved, k in ranked:
             if saved < MIN_SAVED or saved < ranked[0][0] - 0.15:
