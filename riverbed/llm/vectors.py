@@ -1,13 +1,15 @@
 """Near-duplicate vectors found on a pruned neighbour graph.
 
-Vectors of one label are dealt to clusters that overlap by the distance of two
-linked vectors, so every link lies within a cluster.  Each cluster builds a flat
-graph in which a vector keeps close neighbours that no kept neighbour already
-leads to (robust pruning); a vector's lists from all its clusters are joined.
-Every vector is then looked up from its cluster's medoid: a greedy search with a
-beam finds its surroundings, and as long as it meets vectors in range it goes on
-through their neighbours.  Each lookup's links are counted against all vectors of
-the cluster; one that missed any is searched again with a wider beam.  Links are confirmed in double precision.
+Vectors of one label are dealt to clusters; those near a border also join the
+cluster beyond it, so the clusters overlap.  Each cluster builds a flat graph in
+which a vector keeps close neighbours that no kept neighbour already leads to
+(robust pruning); a vector's lists from its clusters are joined.  Every vector is
+then looked up in each cluster that can hold a vector in range of it, from the
+cluster's medoid: a greedy search with a beam finds its surroundings, and as long
+as it meets vectors in range it goes on through their neighbours.  A random share
+of the lookups is audited against all vectors of the cluster; if one missed a
+link, all are searched again with a wider beam.  Links are confirmed in double
+precision.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from riverbed.sources.tables import read_table
 
 MIN_COSINE = 0.98
 DEGREE, BEAM, ALPHA = 24, 32, 1.2
+# Beam of the first lookups; an audit that finds a missed link doubles it.
+FIRST_BEAM = 8
+# One lookup in so many is audited, but at least so many of each group.
+AUDIT_SHARE, AUDIT_LEAST = 8, 64
 # Places in a list for vectors that are led to from it whatever pruning drops.
 HELD = 4
 # Vectors of a cluster that one task holds; a larger cluster is split in parts
@@ -32,7 +38,11 @@ HELD = 4
 CLUSTER_ROWS = 2048
 # Vectors that the cluster centres are fitted on, at most.
 SAMPLE_ROWS = 20_000
-MEMBER = "label string, cluster int, part int, id long, n long, unit array<double>, member boolean, query boolean"
+# Lookups that one task makes in a part, in parts of full size.
+LOOKUPS = 4
+# How much of the distance between linked vectors a vector may lie from a border
+# to join the cluster beyond it.
+OVERLAP = 0.25
 
 
 def units(vectors: list) -> list[np.ndarray | None]:
@@ -162,36 +172,50 @@ def _build_group(group: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "near": pa.array(near, pa.list_(pa.int64()))})
 
 
+def _missed(x: np.ndarray, base: np.ndarray, own: np.ndarray, found: np.ndarray, min_cosine: float) -> bool:
+    """Whether any of the vectors ``x`` has more links in ``base`` than were ``found``."""
+    true = (x @ base.T >= min_cosine + 1e-12).sum(1) - (own >= 0)
+    return bool((found < true).any())
+
+
 def _search_group(min_cosine: float) -> Callable[[pa.Table], pa.Table]:
     def of(group: pa.Table) -> pa.Table:
         order, x = _frame(group)
-        ids, n, member, query = (group.column(c).to_numpy()[order] for c in ("id", "n", "member", "query"))
+        ids, n, member, home, query = (group.column(c).to_numpy()[order] for c in ("id", "n", "member", "home", "query"))
         lists = group.column("near").take(pa.array(order)).to_pylist()
-        inside = np.flatnonzero(member)
-        width = max([1, *(len(lists[i] or ()) for i in inside)])
-        graph = np.full((len(inside), width), -1)
-        for row, i in enumerate(inside):
-            near = np.array(lists[i] or (), np.int64)
-            at = np.minimum(np.searchsorted(ids[inside], near), len(inside) - 1)
-            at = at[ids[inside][at] == near]
+        inside, asked = np.flatnonzero(member), np.flatnonzero(query)
+        if not len(inside) or not len(asked):
+            return pa.table({"id": ids[:0], "links": n[:0], "root": ids[:0]})
+        near = [np.array(lists[i] or (), np.int64) for i in inside]
+        graph = np.full((len(inside), max(1, *map(len, near))), -1)
+        for row, to in enumerate(near):
+            at = np.minimum(np.searchsorted(ids[inside], to), len(inside) - 1)
+            at = at[ids[inside][at] == to]
             graph[row, :len(at)] = at
-        base, asked = x[inside], np.flatnonzero(query)
+        base = x[inside]
         small, start = base.astype(np.float32), medoid(base)
         place = np.where(member, np.cumsum(member) - 1, -1)
-        links, beam = [np.zeros((0, 2), int)], BEAM
-        while len(asked):
-            short = []
+        audited = np.random.default_rng(len(ids)).permutation(asked)[:max(AUDIT_LEAST, len(asked) // AUDIT_SHARE)]
+        beam = FIRST_BEAM
+        while True:
+            links = []
             for part in np.array_split(asked, -(-len(asked) // 256)):
-                who, to = np.nonzero(search(small, graph, start, x[part].astype(np.float32), beam, min_cosine - 0.01, place[part]) >= min_cosine - 1e-4)
-                cosines = np.einsum("ij,ij->i", x[part[who]], base[to])
-                ok = (cosines >= min_cosine) & (part[who] != inside[to])
-                who, to = who[ok], to[ok]
-                true = (x[part] @ base.T >= min_cosine + 1e-12).sum(1) - member[part]
-                missed = (np.bincount(who, minlength=len(part)) < true) & (beam < len(inside))
-                links.append(np.stack([part[who], inside[to]], 1)[~missed[who]])
-                short.append(part[missed])
-            asked, beam = np.concatenate(short), 2 * beam
-        pairs = np.concatenate(links)
+                met = search(small, graph, start, x[part].astype(np.float32), min(beam, len(inside)), min_cosine - 0.01, place[part])
+                who, to = np.nonzero(met >= min_cosine - 1e-4)
+                ok = (np.einsum("ij,ij->i", x[part[who]], base[to]) >= min_cosine) & (part[who] != inside[to])
+                links.append(np.stack([part[who[ok]], inside[to[ok]]], 1))
+            pairs = np.concatenate(links)
+            count = np.bincount(pairs[:, 0], minlength=len(ids))
+            if beam >= len(inside) or not any(_missed(x[a], base, place[a], count[a], min_cosine)
+                                              for a in np.array_split(audited, -(-len(audited) // 256))):
+                break
+            beam *= 2
+        # A link between two vectors of the group holds for both, whichever lookup met it.
+        both = pairs[member[pairs[:, 0]] & query[pairs[:, 1]]]
+        pairs = np.unique(np.concatenate([pairs, both[:, ::-1]]) @ [len(ids), 1])
+        pairs = np.stack(np.divmod(pairs, len(ids)), 1)
+        # Each vector is counted in its home alone.
+        pairs = pairs[home[pairs[:, 1]]]
         root = np.arange(len(ids))
         while len(pairs):
             low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
@@ -236,8 +260,8 @@ def _centres(distinct: DataFrame) -> dict[str, np.ndarray]:
 
 def _assign(centres: dict[str, np.ndarray], min_cosine: float) -> Callable:
     """Deals vectors to the cluster of their nearest centre, their home, and to
-    those whose border is as near as a linked vector can be: whatever a vector is
-    linked with is then in its home too."""
+    those whose border is as near as a linked vector can be, where they are looked
+    up.  A vector is a member of its home and of the next cluster, if very near."""
     reach = max(0.0, 2 - 2 * min_cosine) ** 0.5 + 1e-6
 
     def of(batches):
@@ -247,15 +271,19 @@ def _assign(centres: dict[str, np.ndarray], min_cosine: float) -> Callable:
             for row in zip(label, ids, n, unit, strict=True):
                 c = centres.get(row[0])
                 if c is None:
-                    rows.append((*row, 0, True))
+                    rows.append((*row, 0, True, True))
                     continue
                 score = c @ np.array(row[3]) - (c ** 2).sum(1) / 2
                 home = int(score.argmax())
                 border = (score[home] - score) / np.maximum(np.linalg.norm(c - c[home], axis=1), 1e-9)
-                rows.extend((*row, int(k), k == home) for k in np.flatnonzero((border <= reach) | (np.arange(len(c)) == home)))
-            cols = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.int32(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], names=["label", "id", "n", "unit", "cluster", "home"])
+                border[home] = np.inf
+                beyond = int(border.argmin())
+                rows.append((*row, home, True, True))
+                rows.extend((*row, int(k), False, bool(k == beyond and border[k] <= OVERLAP * reach)) for k in np.flatnonzero(border <= reach))
+            cols = list(zip(*rows, strict=True)) or [[]] * 7
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.int32(), pa.bool_(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)],
+                                             names=["label", "id", "n", "unit", "cluster", "home", "joins"])
     return of
 
 
@@ -282,17 +310,23 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
     distinct = stored(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
     centres = _centres(distinct)
     sized = distinct.select(F.concat_ws(" ", "label", F.size("unit").cast("string")).alias("label"), "id", "n", "unit")
-    dealt = stored(sized.mapInArrow(_assign(centres, min_cosine), "label string, id long, n long, unit array<double>, cluster int, home boolean"), "vector-clusters")
-    parts = dealt.groupBy("label", "cluster").agg(F.ceil(F.count("*") / (2 * CLUSTER_ROWS)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    placed = dealt.join(parts, ["label", "cluster"]).withColumn("own", own) \
-        .withColumn("part", F.explode(F.when(F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own")))) \
-        .select("label", "cluster", "part", "id", "n", "unit", (F.col("part") == F.col("own")).alias("member"), F.col("home").alias("query"))
-    group = ["label", "cluster", "part"]
-    near = placed.where("member").groupBy(*group).applyInArrow(_build_group, "id long, near array<long>")
+    dealt = stored(sized.mapInArrow(_assign(centres, min_cosine), "label string, id long, n long, unit array<double>, cluster int, home boolean, joins boolean"), "vector-clusters")
+    sizes = dealt.groupBy("label", "cluster").agg(
+        F.greatest(F.lit(1), F.ceil(F.count_if("joins") / (2 * CLUSTER_ROWS))).cast("int").alias("parts"),
+        F.ceil(F.count("*") / (2 * CLUSTER_ROWS * LOOKUPS)).cast("int").alias("turns"))
+    # A large cluster is a grid: its members in parts, and the lookups in each part in turns.
+    cut = dealt.join(sizes, ["label", "cluster"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")) \
+        .withColumn("turn", F.pmod(F.xxhash64("id", F.lit("turn")), F.col("turns")).cast("int"))
+    near = cut.where("joins").groupBy("label", "cluster", "own").applyInArrow(_build_group, "id long, near array<long>")
     joined = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = stored(placed.join(stored(joined, "neighbour-lists"), "id", "left").groupBy(*group)
-                   .applyInArrow(_search_group(min_cosine), "id long, links long, root long"), "vector-links")
+    asks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.col("turn").alias("at")))
+    holds = F.when(F.col("joins"), F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda t: F.struct(F.col("own").alias("part"), t.alias("at"))))
+    placed = cut.join(stored(joined, "neighbour-lists"), "id", "left") \
+        .withColumn("cell", F.explode(F.array_union(asks, F.coalesce(holds, F.array().cast("array<struct<part:int,at:int>>"))))) \
+        .withColumn("member", F.col("joins") & (F.col("cell.part") == F.col("own"))) \
+        .select("label", "cluster", "cell", "id", "n", "unit", "home", "member", (F.col("cell.at") == F.col("turn")).alias("query"),
+                F.when(F.col("member"), F.col("near")).alias("near"))
+    found = stored(placed.groupBy("label", "cluster", "cell").applyInArrow(_search_group(min_cosine), "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("u"), F.col("root").alias("v")))
     classes = distinct.join(counts, "id", "left").join(roots, distinct.id == roots.node, "left") \

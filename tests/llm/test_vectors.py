@@ -48,7 +48,7 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     want = plain([(i, x, [c / 1e200 for c in v] if v == [1e200] * 32 else [1.0] * 32 if v == [1e-200] * 32 else v) for i, x, v in rows])
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(df).collect() if r.vec_id is not None}
     assert len(got) == len(want)
-    assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want), [(i, got[i], want[i]) for i in want if got[i] != want[i]][:10]
+    assert got == want, [(i, got[i], want[i]) for i in want if got[i] != want[i]][:10]
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
