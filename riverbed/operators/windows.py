@@ -40,9 +40,9 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
     with ``ts_ms``), where each row is at most ``gap_ms`` after the previous
     one.  ``chunk`` must be a function of ``ts_ms``.
 
-    One shuffle of the rows by (key, chunk).  Each chunk is summarised from
-    the input (first and last time, and the latest start inside the chunk,
-    from its sorted times; copies do not change any of them), the summaries
+    One shuffle of the rows by (key, chunk), and one of their times alone.  Each
+    chunk is summarised from its times in order (first and last, latest start
+    inside the chunk; copies do not change any of them), the summaries
     are scanned per key to give each chunk the last time before it and the
     session start in force when it begins, and the rows finish with a lag and
     a running maximum inside their chunk.  With ``number`` set, that column
@@ -54,23 +54,14 @@ def sessionize(df: DataFrame, keys: list[str], ts_ms: str, order: list[str], gap
     keyed = (df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
              .withColumn(CHUNK, F.coalesce(chunk, F.lit(-1).cast("long"))))
 
-    times = keyed.groupBy(KEY, CHUNK).agg(
-        F.min(t).alias("_rb_first"), F.max(t).alias("_rb_last"),
-        F.array_sort(F.collect_list(t)).alias("_rb_ts"))
-    inner = F.aggregate(
-        F.sequence(F.lit(2), F.greatest(F.size("_rb_ts"), F.lit(2))), F.lit(None).cast("long"),
-        lambda acc, i: F.when(
-            (i <= F.size("_rb_ts")) & (F.element_at("_rb_ts", i) - F.element_at("_rb_ts", i - 1) > gap),
-            F.greatest(acc, F.element_at("_rb_ts", i))).otherwise(acc))
-    inner_n = F.aggregate(
-        F.sequence(F.lit(2), F.greatest(F.size("_rb_ts"), F.lit(2))), F.lit(0).cast("long"),
-        lambda acc, i: acc + F.when(
-            (i <= F.size("_rb_ts")) & (F.element_at("_rb_ts", i) - F.element_at("_rb_ts", i - 1) > gap),
-            F.lit(1)).otherwise(F.lit(0)))
+    by_time = Window.partitionBy(KEY, CHUNK).orderBy("_rb_t")
+    times = (keyed.select(KEY, CHUNK, t.alias("_rb_t"))
+             .withColumn("_rb_opens", F.when(F.col("_rb_t") - F.lag("_rb_t").over(by_time) > gap, F.col("_rb_t")))
+             .groupBy(KEY, CHUNK).agg(
+                 F.min("_rb_t").alias("_rb_first"), F.max("_rb_t").alias("_rb_last"),
+                 F.max("_rb_opens").alias("_rb_inner"), F.count("_rb_opens").alias("_rb_inner_n")))
     per_key = Window.partitionBy(KEY).orderBy(CHUNK)
-    chunks = times.select(KEY, CHUNK, "_rb_first", "_rb_last", inner.alias("_rb_inner"),
-                          inner_n.alias("_rb_inner_n"),
-                          F.lag("_rb_last").over(per_key).alias("_rb_prev_last"))
+    chunks = times.withColumn("_rb_prev_last", F.lag("_rb_last").over(per_key))
     opens = F.when(F.col("_rb_prev_last").isNull()
                    | (F.col("_rb_first") - F.col("_rb_prev_last") > gap), F.col("_rb_first"))
     chunks = chunks.withColumn("_rb_max_start", F.greatest(opens, F.col("_rb_inner"))) \
