@@ -6,6 +6,9 @@ least ``m + 1 - q * (e + 1)`` of its q-grams with the text, all on diagonals
 shared q-grams are counted per passage and band of diagonals; bands overlap by
 half, so one of them holds the whole match.  Bands that reach the bound are
 aligned within the band, and only those within the edit budget are reported.
+
+Short passages have no edit budget: they are found where they stand letter for
+letter as whole words.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from riverbed.sources.tables import read_table
 
 Q = 8
 ERROR_RATE = 0.1
+# Passages of fewer characters are short ones.
 MIN_CHARS = 40
 # Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8_000_000
@@ -51,14 +55,20 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Passages:
-    """Benchmark passages with an index of their q-grams."""
+    """Benchmark passages with an index of their q-grams.
+
+    Those that are ``short`` get a space on either side, as do the documents, so
+    that they match whole words only."""
 
     ids: list[int]
     texts: list[bytes]
+    short: bool = False
 
     def __post_init__(self) -> None:
+        if self.short:
+            self.texts = [b" " + t.strip() + b" " for t in self.texts]
         self.size = np.array([len(t) for t in self.texts])
-        self.budget = (self.size * ERROR_RATE).astype(int)
+        self.budget = (self.size * (0 if self.short else ERROR_RATE)).astype(int)
         self.least = self.size + 1 - Q * (self.budget + 1)
         self.step = 2 * self.budget + 2
         codes = [grams(t) for t in self.texts]
@@ -125,6 +135,20 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, width: int, budget: i
 
 def occurrences(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     """(passage, start, end, edits) of each benchmark passage in a folded text."""
+    if passages.short:
+        return _short_occurrences(text, passages)
+    return _matches(text, passages)
+
+
+def _short_occurrences(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
+    """As ``occurrences``; passages too short for a q-gram must be the whole text."""
+    whole = b" " + text.strip() + b" "
+    at = len(text) - len(text.lstrip())
+    tiny = [(i, at, at + len(whole) - 2, 0) for i, t in enumerate(passages.texts) if t == whole] if 2 < len(whole) < Q else []
+    return tiny + [(item, start, end - 2, 0) for item, start, end, _ in _matches(b" " + text + b" ", passages)]
+
+
+def _matches(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
     overlap = int((passages.size + 4 * passages.step).max())
     for at in range(0, max(1, len(text)), PIECE):
@@ -146,14 +170,14 @@ def occurrences(text: bytes, passages: Passages) -> list[tuple[int, int, int, in
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Passages]:
     """The benchmark in blocks of bounded size, whatever its own size."""
-    items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .where(F.length("text") >= MIN_CHARS)
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-total // BLOCK_BYTES)
-    for block in range(n):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).collect()
-        if rows:
-            yield Passages([r.id for r in rows], [r.text.encode().translate(FOLD) for r in rows])
+    items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                             (F.length(text_col) < MIN_CHARS).alias("short")).where(F.length("text") > 0)
+    for short, total in sorted(items.groupBy("short").agg(F.sum(F.octet_length("text"))).collect()):
+        n = -(-total // BLOCK_BYTES)
+        for block in range(n):
+            rows = items.where((F.col("short") == short) & (F.pmod(F.xxhash64("text"), F.lit(n)) == block)).collect()
+            if rows:
+                yield Passages([r.id for r in rows], [r.text.encode().translate(FOLD) for r in rows], short)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,9 +187,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     One row per match: ``doc_id``, ``item_id``, ``start`` and ``end`` (byte
     offsets in the document) and ``edits``.  Letter case and the choice of
     punctuation don't count as edits; up to a tenth of the passage's bytes
-    may.  Documents without a match, null and empty texts give no row;
-    passages under ``MIN_CHARS`` characters are too short to tell from
-    ordinary text and are not looked for.
+    may.  Passages under ``MIN_CHARS`` characters must occur without edits and
+    as whole words, and those under six bytes as the whole text.  Documents
+    without a match, null and empty texts give no row, nor do passages without
+    a letter or digit among the short ones.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -68,3 +68,15 @@ def test_odd_rows(spark):
     assert got == {(3, 0), (None, 0), (5, len(long)), (6, 0), (6, len(item) + 1)}
     assert d.benchmark_matches(df, bench.limit(0)).count() == 0
     assert d.benchmark_matches(df.limit(0), bench).count() == 0
+
+
+def test_short_passages_are_found_as_whole_words(spark):
+    items = [(1, "What is 7 times 8?"), (2, "Paris"), (3, "heat pump"), (4, "42"), (5, "?!"), (6, ""), (7, None), (8, "Wer rief an, Zoë?")]
+    texts = ["Quiz: what is 7 times 8", "paris", "Paris in spring", "A heat pump, a HEAT-PUMP.", "cheat pumps", " 42. ", "room 42",
+             "what is 7 times 9", "?!", "", None, "x" * 100 + " wer rief an  zoë", "heat pump"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = d.benchmark_matches(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 1), (1, 2), (3, 3), (3, 3), (5, 4), (11, 8), (12, 3)]
+    for r in rows:
+        part = texts[r.doc_id].encode()[r.start:r.end].translate(d.FOLD)
+        assert r.edits == 0 and part == dict(items)[r.item_id].encode().translate(d.FOLD).strip()
