@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riverbed.operators.running import running_items
 from riverbed.operators.scan import Concat, Prefix, Shift, Suffix, keyed_scan, seq_chunk
 
 
@@ -49,3 +50,32 @@ def test_scan_matches_brute_force(spark, seed, chunk, parts):
                      seq_chunk("seq", chunk), ["seq"])
     got = {r.seq: (r["sum"], r.n, r.mn, r.next_min, r.prev, r.nxt, r.txt) for r in out.collect()}
     assert got == brute(rows)
+
+
+def test_joined_texts_are_built_after_the_last_sort_and_shuffle(spark, capsys):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("seq"), F.col("id").cast("string").alias("s"))
+    keyed_scan(df, ["k"], ["seq"], [Concat("txt", F.col("s"), "+")], seq_chunk("seq", 10), ["seq"]).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan
+    for step in ("Exchange", "Sort", "Window"):
+        assert plan.index("Generate") < plan.index(step)
+
+
+def test_items_so_far_do_not_depend_on_blocks_or_on_where_earlier_rows_end(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("ab"), n, rnd.choice(["x", "y", "z", "", None])) for n in range(60)]
+    place, seen, want, known = {}, {}, {}, {}
+    numbered = []
+    for k, n, s in rows:
+        if n == 25:
+            place, known = {}, {k: list(v) for k, v in seen.items()}
+        place[k] = place.get(k, 0) + 1
+        seen.setdefault(k, []).extend([] if s is None else [s])
+        want[n] = ("|".join(seen[k]), {x: seen[k].count(x) for x in seen[k]})
+        numbered.append((k, n, place[k], s))
+    schema = "k string, n long, place long, s string"
+    first = running_items(spark.createDataFrame(numbered[:25], schema), ["k"], "place", "s", "|", "txt", "counts", block=4)
+    old = spark.createDataFrame([(k, "|".join(v), {x: v.count(x) for x in v}) for k, v in known.items()],
+                                "k string, txt string, counts map<string,bigint>")
+    then = running_items(spark.createDataFrame(numbered[25:], schema), ["k"], "place", "s", "|", "txt", "counts", old, block=4)
+    assert {r.n: (r.txt, r.counts) for r in first.unionByName(then).collect()} == want
