@@ -56,9 +56,9 @@ def test_joined_texts_are_built_after_the_last_sort_and_shuffle(spark, capsys):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("seq"), F.col("id").cast("string").alias("s"))
     keyed_scan(df, ["k"], ["seq"], [Concat("txt", F.col("s"), "+")], seq_chunk("seq", 10), ["seq"]).explain()
     plan = capsys.readouterr().out
-    assert "Generate" in plan
-    for step in ("Exchange", "Sort", "Window"):
-        assert plan.index("Generate") < plan.index(step)
+    last = plan.index("SortMergeJoin")
+    for step in ("Exchange", "Sort ", "Window"):
+        assert last < plan.index(step)
 
 
 def test_items_so_far_do_not_depend_on_blocks_or_on_where_earlier_rows_end(spark):
@@ -71,11 +71,13 @@ def test_items_so_far_do_not_depend_on_blocks_or_on_where_earlier_rows_end(spark
             place, known = {}, {k: list(v) for k, v in seen.items()}
         place[k] = place.get(k, 0) + 1
         seen.setdefault(k, []).extend([] if s is None else [s])
-        want[n] = ("|".join(seen[k]), {x: seen[k].count(x) for x in seen[k]})
+        want[n] = ("|".join(seen[k]), [(x, seen[k].count(x)) for x in dict.fromkeys(seen[k])])
         numbered.append((k, n, place[k], s))
     schema = "k string, n long, place long, s string"
     first = running_items(spark.createDataFrame(numbered[:25], schema), ["k"], "place", "s", "|", "txt", "counts", block=4)
-    old = spark.createDataFrame([(k, "|".join(v), {x: v.count(x) for x in v}) for k, v in known.items()],
-                                "k string, txt string, counts map<string,bigint>")
+    old = spark.createDataFrame([(k, "|".join(v), [(x, v.count(x)) for x in dict.fromkeys(v)]) for k, v in known.items()],
+                                "k string, txt string, counts array<struct<x:string,n:bigint>>") \
+        .withColumn("counts", F.map_from_entries("counts"))
     then = running_items(spark.createDataFrame(numbered[25:], schema), ["k"], "place", "s", "|", "txt", "counts", old, block=4)
-    assert {r.n: (r.txt, r.counts) for r in first.unionByName(then).collect()} == want
+    both = first.unionByName(then).select("n", "txt", F.map_entries("counts").alias("entries"))
+    assert {r.n: (r.txt, [tuple(e) for e in r.entries]) for r in both.collect()} == want
