@@ -132,7 +132,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
     # for both (pass in only the columns the result needs).
     out_cols = list(df.columns)
     base = base.drop(*keys).repartition(F.col(KEY), F.col(CHUNK))
-    if dedupe_on:
+    in_chunk = Window.partitionBy(KEY, CHUNK).orderBy(*[F.col(o) for o in order])
+    if dedupe_on and order[:len(dedupe_on)] == dedupe_on:
+        # Copies are neighbours here, and the sort that shows them serves all later steps.
+        this = F.struct(*dedupe_on)
+        base = base.withColumn("_rb_copy", F.lag(this).over(in_chunk).eqNullSafe(this)).where("NOT _rb_copy").drop("_rb_copy")
+    elif dedupe_on:
         base = base.dropDuplicates([KEY, CHUNK, *dedupe_on])
     for i, s in enumerate(specs):
         base = base.withColumn(f"_rb_v{i}", s.expr)
@@ -168,7 +173,6 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], specs: list,
 
     joined = base.join(carry_df, on=[KEY, CHUNK], how="inner")
 
-    in_chunk = Window.partitionBy(KEY, CHUNK).orderBy(*[F.col(o) for o in order])
     out = joined
     need_pos = any(isinstance(s, Shift) for s in specs)
     if need_pos:
