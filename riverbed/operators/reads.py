@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.sources.tables import spread
+
 BLOCK = 1024
 
 
@@ -45,7 +47,7 @@ def deliveries(events: DataFrame, polls: DataFrame, seq: str, low: str, high: st
               .withColumn("_rb_block", F.explode(F.sequence(F.floor(F.col("_rb_low") / block),
                                                             F.floor(F.col("_rb_high") / block)))))
     single = (events.withColumn("_rb_block", F.floor(F.col(seq) / block))
-              .repartition("_rb_block").dropDuplicates(["_rb_block", seq]))
+              .transform(spread, "_rb_block").dropDuplicates(["_rb_block", seq]))
     held = F.col(seq).between(F.col("r._rb_low"), F.col("r._rb_high"))
     joined = single.alias("e").join(ranges.alias("r"), (F.col("e._rb_block") == F.col("r._rb_block")) & held, "left")
     return joined.select("e.*", "r.poll_no")
