@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.reads import poll_reads
 
 
-@pytest.mark.parametrize("columns", [["arrival_seq"]])
+@pytest.mark.parametrize("columns", [["arrival_seq"], ["arrival_seq", "event_ms"]])
 def test_tasks_stay_small_on_a_long_feed(spark, columns):
     events = spark.range(8_000_000).select(F.col("id").alias("arrival_seq"), (F.col("id") * 10).alias("event_ms")).select(*columns)
     polls = spark.createDataFrame([(1, 0, 5_999_999), (2, 5_000_000, 6_999_999)], "poll_no long, low long, high long")
