@@ -17,7 +17,7 @@ from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Prefix, Shift, ke
 from riverbed.operators.sketches import quantiles
 from riverbed.operators.windows import sessionize, sliding_starts, tumble_start
 from riverbed.sinks.outputs import computed_once, output_dir, routed_outputs
-from riverbed.sources.tables import distinct_arrivals, read_table
+from riverbed.sources.tables import distinct_arrivals, read_table, spread
 
 SENSOR_COLUMNS = ["sensor_id", "temperature", "reading_ms", "arrival_seq"]
 
@@ -206,7 +206,7 @@ def sensor_silence_alerts(spark: SparkSession, root: str, after_ms: int = 600_00
 def approx_temperature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of temperature per sensor
     (rank error at most 1/accuracy of the sensor's count)."""
-    df = readings(spark, root, ["sensor_id", "temperature", "arrival_seq"]) \
+    df = spread(readings(spark, root, ["sensor_id", "temperature", "arrival_seq"]), "arrival_seq") \
         .dropDuplicates(["sensor_id", "arrival_seq"]).where(F.col("temperature").isNotNull())
     q = (df.groupBy("sensor_id")
          .agg(F.count(F.lit(1)).alias("n"),

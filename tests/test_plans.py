@@ -31,3 +31,10 @@ def test_plan_shape(spark, sf0001, name):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1]
             assert "Aggregate" in child, f"{name}: single partition over {child.strip()}"
+
+
+@pytest.mark.parametrize("name", ["approx_temperature_quantiles", "large_orders"])
+def test_no_file_split_is_held_to_find_replays(spark, sf0001, name):
+    lines = plan_text(JOBS[name](spark, sf0001)).splitlines()
+    first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not any("Aggregate" in line or "Sort" in line for line in lines[first_shuffle:])
