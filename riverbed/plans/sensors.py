@@ -8,69 +8,100 @@ global: the largest event time among earlier-arrived readings minus a delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.event_time import watermark_before
 from riverbed.operators.scan import (SEQ_CHUNK, TIME_CHUNK_MS, Prefix, Shift, keyed_scan,
                                      seq_chunk, time_chunk)
 from riverbed.operators.sketches import quantiles
-from riverbed.operators.windows import sessionize, sliding_starts, tumble_start
+from riverbed.operators.windows import sliding_starts, tumble_start
 from riverbed.sinks.outputs import computed_once, output_dir, routed_outputs
-from riverbed.sources.tables import distinct_arrivals, read_table, spread
+from riverbed.sources.tables import distinct_arrivals, read_table, spread, task_count
 
 SENSOR_COLUMNS = ["sensor_id", "temperature", "reading_ms", "arrival_seq"]
 
+# Windows and sessions are put together within spans of one hour.
+SPAN_MS = 3_600_000
+
 
 def readings(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, root, "sensor_readings", columns or SENSOR_COLUMNS)
 
 
-def tumbling_report(df: DataFrame, size_ms: int) -> DataFrame:
-    """Average and count per sensor per tumbling window."""
-    w = df.withColumn("window_start_ms", tumble_start("reading_ms", size_ms))
-    return (w.groupBy("sensor_id", "window_start_ms")
-            .agg(F.avg("temperature").alias("value"), F.count(F.lit(1)).alias("n"))
-            .select(F.lit("tumbling").alias("kind"), "sensor_id", "window_start_ms",
-                    (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-                    "value", "n"))
+def spans_of(df: DataFrame, spans: Column, tasks: int) -> DataFrame:
+    """Distinct readings in each of their time ``spans`` (an array), which stands
+    in ``_span``; partitioned by sensor and span."""
+    return (df.withColumn("_span", F.explode(spans)).repartition(tasks, "sensor_id", "_span")
+            .dropDuplicates(["sensor_id", "_span", "arrival_seq"]))
+
 
+def window_averages(df: DataFrame, kind: str, size_ms: int, slide_ms: int, span_ms: int, tasks: int) -> DataFrame:
+    """Average and count per sensor and window, a window starting every ``slide_ms``.
 
-def sliding_report(df: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """Average and count per sensor per sliding window."""
-    w = df.withColumn("window_start_ms", F.explode(sliding_starts("reading_ms", size_ms, slide_ms)))
-    return (w.groupBy("sensor_id", "window_start_ms")
+    A reading is sent to each span in which one of its windows starts: to one, or
+    near a border to two.  So every window is whole where its readings meet."""
+    def span(start: Column) -> Column:
+        return F.floor(start / F.lit(span_ms))
+
+    starts = sliding_starts("reading_ms", size_ms, slide_ms)
+    own = F.filter(starts, lambda start: span(start) == F.col("_span"))
+    return (spans_of(df, F.array_distinct(F.transform(starts, span)), tasks)
+            .withColumn("window_start_ms", F.explode(own))
+            .groupBy("sensor_id", "_span", "window_start_ms")
             .agg(F.avg("temperature").alias("value"), F.count(F.lit(1)).alias("n"))
-            .select(F.lit("sliding").alias("kind"), "sensor_id", "window_start_ms",
-                    (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-                    "value", "n"))
+            .select(F.lit(kind).alias("kind"), "sensor_id", "window_start_ms",
+                    (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "value", "n"))
 
 
-def session_report(df: DataFrame, gap_ms: int, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+def session_report(df: DataFrame, gap_ms: int, span_ms: int, tasks: int) -> DataFrame:
     """True maximum and count per sensor per session (gap ``gap_ms``); a
-    session ends at its last reading plus the gap."""
-    tagged = sessionize(df, ["sensor_id"], "reading_ms", ["reading_ms", "arrival_seq"],
-                        gap_ms, time_chunk("reading_ms", chunk_ms))
-    return (tagged.groupBy("sensor_id", F.col("session_start_ms").alias("window_start_ms"))
-            .agg(F.max("temperature").alias("value"), F.count(F.lit(1)).alias("n"),
-                 F.max("reading_ms").alias("_last"))
+    session ends at its last reading plus the gap.
+
+    Sessions are found within spans of time.  Only those so near a border that
+    they may go on beyond it are shuffled again and joined up."""
+    t, gap = F.col("reading_ms"), F.lit(gap_ms)
+
+    def totals(parts: DataFrame, value: Column, n: Column, last: Column, *keys: str) -> DataFrame:
+        return parts.groupBy("sensor_id", *keys, "window_start_ms").agg(
+            F.max(value).alias("value"), n.alias("n"), F.max(last).alias("_last"))
+
+    def started(rows: DataFrame, first: str, last: str, *keys: str) -> DataFrame:
+        order = Window.partitionBy("sensor_id", *keys).orderBy(first)
+        goes_on = F.col(first) - F.lag(last).over(order) <= gap
+        return (rows.withColumn("_opens", F.when(goes_on, None).otherwise(F.col(first)))
+                .withColumn("window_start_ms", F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+
+    rows = spans_of(df, F.array(F.floor(t / F.lit(span_ms))), tasks)
+    found = totals(started(rows, "reading_ms", "reading_ms", "_span"), F.col("temperature"), F.count(F.lit(1)), t, "_span")
+    begin = F.col("_span") * F.lit(span_ms)
+    near = (F.col("window_start_ms") - gap < begin) | (F.col("_last") + gap >= begin + F.lit(span_ms))
+    # Never null, or Spark would infer a filter for one branch only and shuffle the readings for each.
+    at_border = F.coalesce(near, F.lit(False))
+    parts = found.where(at_border).withColumnRenamed("window_start_ms", "_first")
+    joined = totals(started(parts, "_first", "_last"), F.col("value"), F.sum("n"), F.col("_last"))
+    return (found.where(~at_border).drop("_span").unionByName(joined)
             .select(F.lit("session").alias("kind"), "sensor_id", "window_start_ms",
-                    (F.col("_last") + F.lit(gap_ms)).alias("window_end_ms"), "value", "n"))
+                    (F.col("_last") + gap).alias("window_end_ms"), "value", "n"))
 
 
 def sensor_windows(spark: SparkSession, root: str, size_ms: int = 3000,
                    slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
-                   chunk_ms: int = TIME_CHUNK_MS) -> dict[str, DataFrame]:
-    """The three window outputs, one DataFrame per kind."""
-    df = computed_once(distinct_arrivals(readings(spark, root)).where(F.col("temperature").isNotNull()))
-    return {"tumbling": tumbling_report(df, size_ms),
-            "sliding": sliding_report(df, slide_size_ms, slide_ms),
-            "session": session_report(df, gap_ms, chunk_ms)}
+                   chunk_ms: int = SPAN_MS) -> dict[str, DataFrame]:
+    """The three window outputs, one DataFrame per kind.
+
+    Each reads the feed and drops replays in its own single shuffle, which moves
+    less than a stored copy of the readings that is shuffled once more per kind."""
+    feed = readings(spark, root)
+    df, tasks = feed.where(F.col("temperature").isNotNull()), task_count(feed)
+    return {"tumbling": window_averages(df, "tumbling", size_ms, size_ms, chunk_ms, tasks),
+            "sliding": window_averages(df, "sliding", slide_size_ms, slide_ms, chunk_ms, tasks),
+            "session": session_report(df, gap_ms, chunk_ms, tasks)}
 
 
 def sensor_window_report(spark: SparkSession, root: str, size_ms: int = 3000,
                          slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
-                         chunk_ms: int = TIME_CHUNK_MS, out_dir: str | None = None) -> DataFrame:
+                         chunk_ms: int = SPAN_MS, out_dir: str | None = None) -> DataFrame:
     """Tumbling, sliding and session windows per sensor, each written to its
     own output folder; returns the three read back, tagged by ``kind``."""
     parts = sensor_windows(spark, root, size_ms, slide_size_ms, slide_ms, gap_ms, chunk_ms)

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from riverbed.jobs import JOBS
+from riverbed.plans.sensors import sensor_windows
 
 # Jobs whose semantics need Python inside tasks (the page-count map fold).
 PYTHON_JOBS = {"click_state_profiles"}
@@ -38,3 +39,11 @@ def test_no_file_split_is_held_to_find_replays(spark, sf0001, name):
     lines = plan_text(JOBS[name](spark, sf0001)).splitlines()
     first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert not any("Aggregate" in line or "Sort" in line for line in lines[first_shuffle:])
+
+
+def test_each_kind_of_window_shuffles_the_readings_once(spark, sf0001):
+    for kind, windows in sensor_windows(spark, sf0001).items():
+        windows.collect()
+        final = plan_text(windows).split("== Initial Plan ==")[0]
+        assert "FileScan parquet" in final, kind  # no stored copy of the readings
+        assert final.count("REPARTITION_BY_NUM") - final.count("ReusedExchange") == 1, kind
