@@ -8,6 +8,7 @@ global: the largest event time among earlier-arrived readings minus a delay.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,32 +30,39 @@ def readings(spark: SparkSession, root: str, columns: list[str] | None = None) -
     return read_table(spark, root, "sensor_readings", columns or SENSOR_COLUMNS)
 
 
-def spans_of(df: DataFrame, spans: Column, tasks: int) -> DataFrame:
-    """Distinct readings in each of their time ``spans`` (an array), which stands
-    in ``_span``; partitioned by sensor and span."""
-    return (df.withColumn("_span", F.explode(spans)).repartition(tasks, "sensor_id", "_span")
-            .dropDuplicates(["sensor_id", "_span", "arrival_seq"]))
+def span_of(ms: Column, span_ms: int) -> Column:
+    return F.floor(ms / F.lit(span_ms))
 
 
-def window_averages(df: DataFrame, kind: str, size_ms: int, slide_ms: int, span_ms: int, tasks: int) -> DataFrame:
-    """Average and count per sensor and window, a window starting every ``slide_ms``.
+def readings_in_spans(spark: SparkSession, root: str, longest_ms: int, span_ms: int) -> DataFrame:
+    """Distinct readings with a temperature in each span of time that needs them,
+    which stands in ``_span``; partitioned by sensor and span.
+
+    A reading belongs to its own span and, near a border, to those in which a
+    window of up to ``longest_ms`` that holds it may start.  So every window is whole
+    where its readings meet, and all kinds of windows share one shuffle."""
+    feed = readings(spark, root)
+    t = F.col("reading_ms")
+    spans = F.sequence(span_of(t - F.lit(longest_ms - 1), span_ms), span_of(t, span_ms))
+    return (feed.where(F.col("temperature").isNotNull())
+            .withColumn("_span", F.explode_outer(spans))  # readings without a time stay, in no span
+            .repartition(task_count(feed), "sensor_id", "_span")
+            .dropDuplicates(["sensor_id", "_span", "arrival_seq"]).drop("arrival_seq"))
 
-    A reading is sent to each span in which one of its windows starts: to one, or
-    near a border to two.  So every window is whole where its readings meet."""
-    def span(start: Column) -> Column:
-        return F.floor(start / F.lit(span_ms))
 
+def window_averages(rows: DataFrame, kind: str, size_ms: int, slide_ms: int, span_ms: int) -> DataFrame:
+    """Average and count per sensor and window, a window starting every ``slide_ms``;
+    ``rows`` are readings in the spans in which their windows start."""
     starts = sliding_starts("reading_ms", size_ms, slide_ms)
-    own = F.filter(starts, lambda start: span(start) == F.col("_span"))
-    return (spans_of(df, F.array_distinct(F.transform(starts, span)), tasks)
-            .withColumn("window_start_ms", F.explode(own))
+    own = F.filter(starts, lambda start: span_of(start, span_ms) == F.col("_span"))
+    return (rows.withColumn("window_start_ms", F.explode(own))
             .groupBy("sensor_id", "_span", "window_start_ms")
             .agg(F.avg("temperature").alias("value"), F.count(F.lit(1)).alias("n"))
             .select(F.lit(kind).alias("kind"), "sensor_id", "window_start_ms",
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "value", "n"))
 
 
-def session_report(df: DataFrame, gap_ms: int, span_ms: int, tasks: int) -> DataFrame:
+def session_report(rows: DataFrame, gap_ms: int, span_ms: int) -> DataFrame:
     """True maximum and count per sensor per session (gap ``gap_ms``); a
     session ends at its last reading plus the gap.
 
@@ -72,8 +80,8 @@ def session_report(df: DataFrame, gap_ms: int, span_ms: int, tasks: int) -> Data
         return (rows.withColumn("_opens", F.when(goes_on, None).otherwise(F.col(first)))
                 .withColumn("window_start_ms", F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
 
-    rows = spans_of(df, F.array(F.floor(t / F.lit(span_ms))), tasks)
-    found = totals(started(rows, "reading_ms", "reading_ms", "_span"), F.col("temperature"), F.count(F.lit(1)), t, "_span")
+    own = rows.where(F.col("_span").eqNullSafe(span_of(t, span_ms)))
+    found = totals(started(own, "reading_ms", "reading_ms", "_span"), F.col("temperature"), F.count(F.lit(1)), t, "_span")
     begin = F.col("_span") * F.lit(span_ms)
     near = (F.col("window_start_ms") - gap < begin) | (F.col("_last") + gap >= begin + F.lit(span_ms))
     # Never null, or Spark would infer a filter for one branch only and shuffle the readings for each.
@@ -87,25 +95,30 @@ def session_report(df: DataFrame, gap_ms: int, span_ms: int, tasks: int) -> Data
 
 def sensor_windows(spark: SparkSession, root: str, size_ms: int = 3000,
                    slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
-                   chunk_ms: int = SPAN_MS) -> dict[str, DataFrame]:
-    """The three window outputs, one DataFrame per kind.
-
-    Each reads the feed and drops replays in its own single shuffle, which moves
-    less than a stored copy of the readings that is shuffled once more per kind."""
-    feed = readings(spark, root)
-    df, tasks = feed.where(F.col("temperature").isNotNull()), task_count(feed)
-    return {"tumbling": window_averages(df, "tumbling", size_ms, size_ms, chunk_ms, tasks),
-            "sliding": window_averages(df, "sliding", slide_size_ms, slide_ms, chunk_ms, tasks),
-            "session": session_report(df, gap_ms, chunk_ms, tasks)}
+                   chunk_ms: int = SPAN_MS, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three window outputs, one DataFrame per kind, all from the same
+    ``rows`` (see :func:`readings_in_spans`)."""
+    if rows is None:
+        rows = readings_in_spans(spark, root, max(size_ms, slide_size_ms), chunk_ms)
+    return {"tumbling": window_averages(rows, "tumbling", size_ms, size_ms, chunk_ms),
+            "sliding": window_averages(rows, "sliding", slide_size_ms, slide_ms, chunk_ms),
+            "session": session_report(rows, gap_ms, chunk_ms)}
 
 
 def sensor_window_report(spark: SparkSession, root: str, size_ms: int = 3000,
                          slide_size_ms: int = 4000, slide_ms: int = 2000, gap_ms: int = 2000,
                          chunk_ms: int = SPAN_MS, out_dir: str | None = None) -> DataFrame:
     """Tumbling, sliding and session windows per sensor, each written to its
-    own output folder; returns the three read back, tagged by ``kind``."""
-    parts = sensor_windows(spark, root, size_ms, slide_size_ms, slide_ms, gap_ms, chunk_ms)
-    paths = routed_outputs(parts, output_dir(spark, "sensor_window_report", out_dir))
+    own output folder; returns the three read back, tagged by ``kind``.
+
+    The feed is read and shuffled once: the distinct readings stay on the
+    executors' disks, partitioned as all three outputs need them, until these are written."""
+    rows = readings_in_spans(spark, root, max(size_ms, slide_size_ms), chunk_ms).persist(StorageLevel.DISK_ONLY)
+    try:
+        parts = sensor_windows(spark, root, size_ms, slide_size_ms, slide_ms, gap_ms, chunk_ms, rows)
+        paths = routed_outputs(parts, output_dir(spark, "sensor_window_report", out_dir))
+    finally:
+        rows.unpersist()
     back = [spark.read.parquet(paths[k]) for k in ("tumbling", "sliding", "session")]
     return back[0].unionByName(back[1]).unionByName(back[2])
 

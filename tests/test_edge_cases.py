@@ -37,6 +37,25 @@ def test_sessions_one_gap_apart_and_negative_maximum(spark, tmp_path_factory):
         (1500, 5500, -3.0, 2), (5501, 7501, 1.0, 1)]
 
 
+def test_windows_of_odd_readings(spark, tmp_path_factory):
+    root = folder(tmp_path_factory, "odd_readings")
+    # Made up for this test: copies, missing values and readings around the border of an hour.
+    write(spark, root, "sensor_readings", [
+        (None, 4.0, 1000, 1), (None, 4.0, 1000, 1), ("s", 3.0, None, 2), ("s", None, 1000, 3),
+        ("s", 1.0, 3_599_000, 4), ("s", 2.0, 3_600_500, 5), ("s", 2.0, 3_600_500, 5), ("s", 5.0, -1, 6)], SENSORS)
+    df = sensors.sensor_window_report(spark, root)
+    assert {tuple(r) for r in df.collect()} == {
+        ("tumbling", None, 0, 3000, 4.0, 1), ("tumbling", "s", -3000, 0, 5.0, 1),
+        ("tumbling", "s", 3_597_000, 3_600_000, 1.0, 1), ("tumbling", "s", 3_600_000, 3_603_000, 2.0, 1),
+        ("sliding", None, -2000, 2000, 4.0, 1), ("sliding", None, 0, 4000, 4.0, 1),
+        ("sliding", "s", -4000, 0, 5.0, 1), ("sliding", "s", -2000, 2000, 5.0, 1),
+        ("sliding", "s", 3_596_000, 3_600_000, 1.0, 1), ("sliding", "s", 3_598_000, 3_602_000, 1.5, 2),
+        ("sliding", "s", 3_600_000, 3_604_000, 2.0, 1),
+        ("session", None, 1000, 3000, 4.0, 1), ("session", "s", None, None, 3.0, 1),
+        ("session", "s", -1, 1999, 5.0, 1), ("session", "s", 3_599_000, 3_602_500, 2.0, 2)}
+    assert df.count() == 15
+
+
 def test_overlapping_and_broken_login_matches(spark, tmp_path_factory):
     root = folder(tmp_path_factory, "logins")
     rows = [("u1", "LOGIN", 1000, 1), ("u1", "LOGIN", 2000, 2), ("u1", "LOGIN", 3000, 3),

@@ -7,7 +7,9 @@ import io
 import pytest
 
 from riverbed.jobs import JOBS
+from riverbed.plans import sensors
 from riverbed.plans.sensors import sensor_windows
+from riverbed.sinks.outputs import routed_outputs
 
 # Jobs whose semantics need Python inside tasks (the page-count map fold).
 PYTHON_JOBS = {"click_state_profiles"}
@@ -47,3 +49,23 @@ def test_each_kind_of_window_shuffles_the_readings_once(spark, sf0001):
         final = plan_text(windows).split("== Initial Plan ==")[0]
         assert "FileScan parquet" in final, kind  # no stored copy of the readings
         assert final.count("REPARTITION_BY_NUM") - final.count("ReusedExchange") == 1, kind
+
+
+def test_all_kinds_of_windows_share_one_shuffle_of_the_readings(spark, sf0001, monkeypatch):
+    plans = {}
+
+    def written(parts, out_dir):
+        paths = routed_outputs(parts, out_dir)
+        plans.update((kind, plan_text(windows)) for kind, windows in parts.items())
+        return paths
+
+    monkeypatch.setattr(sensors, "routed_outputs", written)
+    stored = spark.sparkContext._jsc.getPersistentRDDs().size
+    before = stored()
+    sensors.sensor_window_report(spark, sf0001)
+    assert stored() == before
+    assert set(plans) == {"tumbling", "sliding", "session"}
+    for kind, plan in plans.items():
+        own = plan.split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in own, kind
+        assert kind == "session" or "Exchange" not in own, kind
