@@ -71,18 +71,18 @@ class PolledStream:
         """Events that no earlier poll brought, each with the first poll that did.
 
         ``keys`` tell events apart; the last one is a position.  They are kept in
-        the table ``seen-<name>``; of it, only files whose range of positions
-        meets this batch's are read.
+        the table ``seen-<name>``, in order within its files; of it, only pages whose
+        range of positions meets this batch's are read.
         """
         first = delivered.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in delivered.columns if c not in keys]), "poll_no").alias("_rb_r")) \
             .select(*keys, "_rb_r.*")
-        low, high = delivered.agg(F.min(keys[-1]), F.max(keys[-1])).first()
-        if batch_id and low is not None:
+        low, high = delivered.agg(F.min(keys[-1]), F.max(keys[-1])).first() if batch_id else (None, None)
+        if low is not None:
             seen = self.tables.all(f"seen-{name}", delivered.select(*keys).schema) \
                 .where((F.col("batch_id") < batch_id) & F.col(keys[-1]).between(low, high))
             first = first.join(seen.select(*keys), keys, "left_anti")
-        new = self.tables.save(first, f"new-{name}", batch_id)
-        self.tables.save(new.select(*keys).sort(*keys), f"seen-{name}", batch_id)
+        new = self.tables.save(first.sortWithinPartitions(*keys), f"new-{name}", batch_id)
+        self.tables.save(new.select(*keys), f"seen-{name}", batch_id)
         self.tables.forget([f"new-{name}"], batch_id - 1)
         return new
 
@@ -183,11 +183,15 @@ class ActivityWindows(PolledStream):
         delivered = rows.where("feed <> 'feed_polls'").select("feed", seq.alias("arrival_seq"), event_ms.alias("event_ms"), poll.alias("poll_no"))
         events = self._new(delivered, "events", ["feed", "arrival_seq"], batch_id)
 
+        # Whether an event is late depends on its poll and window alone, so these sums give all but the late events.
+        start = tumble_start("event_ms", self.size_ms).alias("window_start_ms")
+        sums = self.tables.save(events.groupBy("feed", "poll_no", start).agg(F.count(F.lit(1)).alias("n"), F.max("event_ms").alias("latest_ms")), "sums", batch_id)
+
         # The carried marks stand for a poll before all others.
         marks = self.tables.load("marks", batch_id - 1, MARKS).select("feed", "latest_ms", F.lit(BEFORE).alias("poll_no"))
         polls = self._delivered(rows, "feed_polls").select("poll_no").distinct()
         grid = polls.select("poll_no", F.explode(F.array(*map(F.lit, FEED_TIME))).alias("feed"))
-        latest = marks.unionByName(grid.join(events.groupBy("poll_no", "feed").agg(F.max("event_ms").alias("latest_ms")), ["poll_no", "feed"], "left"))
+        latest = marks.unionByName(grid.join(sums.groupBy("poll_no", "feed").agg(F.max("latest_ms").alias("latest_ms")), ["poll_no", "feed"], "left"))
         passed = keyed_scan(latest, ["feed"], ["poll_no"], [Prefix("before", "max", F.col("latest_ms"), inclusive=False)], seq_chunk("poll_no")) \
             .where(F.col("poll_no") > BEFORE)
         delay = F.create_map(*[F.lit(x) for pair in self.delays.items() for x in pair])[F.col("feed")]
@@ -195,12 +199,15 @@ class ActivityWindows(PolledStream):
         progress = self.tables.save(passed.groupBy("poll_no").agg(combined.alias("watermark_ms")), "progress", batch_id)
         self.tables.save(latest.groupBy("feed").agg(F.max("latest_ms").alias("latest_ms")), "marks", batch_id)
 
-        start = tumble_start("event_ms", self.size_ms)
-        is_late = F.coalesce(start + self.size_ms <= F.col("watermark_ms"), F.lit(False))
-        judged = events.join(broadcast_if_small(progress), "poll_no", "left").select("feed", "arrival_seq", "event_ms", "poll_no", start.alias("window_start_ms"), is_late.alias("late"))
-        self.tables.save(judged.where("late").drop("late", "window_start_ms"), "late", batch_id)
-        counts = [F.count(F.when((F.col("feed") == feed) & ~F.col("late"), 1)).alias(name) for feed, name in COUNTS.items()]
-        self.tables.save(judged.groupBy("window_start_ms").agg(*counts, F.count(F.when(F.col("late"), 1)).alias("late_events")), "counts", batch_id)
+        progress = broadcast_if_small(progress)
+        late = F.coalesce(F.col("window_start_ms") + self.size_ms <= F.col("watermark_ms"), F.lit(False))
+        self.tables.save(events.withColumn("window_start_ms", start).join(progress, "poll_no").where(late)
+                         .select("feed", "arrival_seq", "event_ms", "poll_no"), "late", batch_id)
+        judged = sums.join(progress, "poll_no", "left").withColumn("late", late)
+        total = lambda counted: F.sum(F.when(counted, F.col("n")).otherwise(0))
+        counts = [total((F.col("feed") == feed) & ~F.col("late")).alias(name) for feed, name in COUNTS.items()]
+        self.tables.save(judged.groupBy("window_start_ms").agg(*counts, total(F.col("late")).alias("late_events")), "counts", batch_id)
+        self.tables.forget(["sums"], batch_id)
         self.tables.forget(["marks"], batch_id - 2)
 
     def late_events(self) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from riverbed.operators.metrics import StreamMetrics
+from riverbed.sinks.batch_tables import BatchTables
 from riverbed.streaming.polled import ActivityWindows, LiveDiscounts, OrderMetrics
 
 ORDERS = "poll_no long, order_id string, customer_id string, amount double, arrival_seq long"
@@ -71,3 +72,27 @@ def test_a_lagging_feed_holds_all_windows_back(spark, tmp_path):
     assert got[0] == (0, 2, 1, 4) and got[10_000] == (1, 0, 0, 4) and got[60_000][3] is None
     assert [tuple(r) for r in job.late_events().select("feed", "arrival_seq").collect()] == [("order_events", 4)]
     assert job.tables.all("progress").where(F.col("watermark_ms") > 600).agg(F.min("poll_no")).first()[0] == 4
+
+
+def test_new_events_are_read_three_times_and_counted_once(spark, tmp_path, monkeypatch):
+    root, read, save = str(tmp_path), [], BatchTables.save
+
+    def saved(self, df, name, batch_id):
+        if any("/new-events/" in file for file in df.inputFiles()):
+            read.append((batch_id, name))
+        return save(self, df, name, batch_id)
+
+    monkeypatch.setattr(BatchTables, "save", saved)
+    times = {"sensor_readings": "reading_ms", "order_events": "order_ms", "page_clicks": "click_ms", "trade_ticks": "trade_ms", "login_events": "login_ms"}
+    # Made up for this test: positions of the two busy feeds are far apart, and the second half brings some of them again.
+    halves = [{"sensor_readings": [(1, 1, 500), (1, 2, 600), (2, 2, 600), (2, 3, None)], "login_events": [(1, 900, 700), (2, 901, 12_000)]},
+              {"sensor_readings": [(3, 2, 600), (3, 4, 800), (3, 4, 800)], "login_events": [(4, 900, 700), (4, 2, 13_000)]}]
+    job = ActivityWindows(spark, f"{root}/in", f"{root}/job", size_ms=10_000, delay_ms=1)
+    for half, rows in enumerate(halves):
+        land(spark, f"{root}/in/feed_polls", [(2 * half + 1, None), (2 * half + 2, None)], "poll_no long, order_from long")
+        for feed, column in times.items():
+            land(spark, f"{root}/in/{feed}", rows.get(feed, []), f"poll_no long, arrival_seq long, {column} long")
+        job.run()
+    got = {r.window_start_ms: (r.readings, r.logins, r.late_events, r.closed_poll) for r in job.results().collect()}
+    assert got == {None: (1, 0, 0, None), 0: (3, 1, 0, None), 10_000: (0, 2, 0, None)}
+    assert sorted(read) == [(batch, name) for batch in (0, 1) for name in ("late", "seen-events", "sums")]
