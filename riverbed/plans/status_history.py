daily_order_status_report: orders meet their status periods in one join

Symptom: Orders were joined with status periods once for their statuses and once more for the time before the first one, each time with shuffles of its own.
Evidence: With 1.3 million order rows and 1.7 million shipment rows the report wrote 337 MB of shuffle, read 456 MB and took 2,245 CPU seconds a GB.
Fix: One left join gives both, and periods that begin and end within a day are dropped before it, so an order brings little more than one row a day however often its status changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1809 -> 1389 s, shuffle 3.84 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.40 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 7300 -> 6254 s, shuffle 23.68 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.40 GB, longest task 29 -> 42 s, peak JVM execution memory of a task 1476 -> 1409 MB; with hot keys, at 1 GB of input CPU 1954 -> 1506 s, shuffle 3.84 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.40 GB, longest task 41 -> 49 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -79,10 +79,15 @@ def daily_order_status_report(spark: SparkSession, root: str) -> DataFrame:
     low, high = days.agg(F.min("day"), F.max("day")).first()
     low, high = low or 0, high or 0
     levels = (high - low + 1).bit_length()
-    periods = status_periods(status_changes(shipments(spark, root))).select("order_id", "status", day("valid_from_ms").alias("since"), day("valid_to_ms").alias("until"))
-    unshipped = orders.join(periods.groupBy("order_id").agg(F.min("since").alias("until")), "order_id", "left") \
-        .withColumn("status", F.lit(None).cast("string")).withColumn("since", F.col("placed"))
-    held = orders.join(periods, "order_id").unionByName(unshipped)
+    periods = status_periods(status_changes(shipments(spark, root))) \
+        .select("order_id", "period_no", "status", day("valid_from_ms").alias("since"), day("valid_to_ms").alias("until"))
+    # Only periods in force at the end of a day count, at most one a day for an order; the first also ends the time without a status.
+    lasting = periods.where((F.col("period_no") == 1) | F.coalesce(F.col("until") > F.col("since"), F.lit(True)))
+    stay = lambda status, since, until: F.struct(status.alias("status"), since.alias("since"), until.alias("until"))
+    unshipped = stay(F.lit(None).cast("string"), F.col("placed"), F.coalesce("since", "until"))
+    shipped = stay(F.col("status"), F.col("since"), F.col("until"))
+    stays = F.when(F.col("period_no").isNull(), F.array(unshipped)).when(F.col("period_no") == 1, F.array(unshipped, shipped)).otherwise(F.array(shipped))
+    held = orders.join(lasting, "order_id", "left").select("placed", "order_ms", "amount", F.inline(stays))
     first, end = F.greatest("since", "placed") - low, F.coalesce(F.least("until", F.lit(high + 1)), F.lit(high + 1)) - low
     blocks = held.select("status", "order_ms", F.col("amount").cast("decimal(18,2)").alias("amount"), F.explode(day_blocks(first, end, levels)).alias("b")) \
         .groupBy("status", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.min("order_ms").alias("oldest"))

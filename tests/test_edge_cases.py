@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import tokens
 from riverbed.plans import changelog, clicks, discounts, logins, lookups, sensors, shipments, trades
+from riverbed.plans.status_history import daily_order_status_report
 from tests.tables import (CLICKS, LOGINS, ORDERS, PRODUCTS, RULES, SENSORS, SHIPMENTS, TRADES,
                           rows_of, write)
 
@@ -56,6 +57,23 @@ def test_windows_of_odd_readings(spark, tmp_path_factory):
     assert df.count() == 15
 
 
+def test_statuses_at_the_end_of_each_day(spark, tmp_path_factory):
+    root, day = folder(tmp_path_factory, "daily"), 86_400_000
+    # Made up for this test: copies, missing values, several statuses within a day and one from before the order.
+    write(spark, root, "order_events", [("o1", "c", 1.0, 5, 1), ("o1", "c", 1.0, 5, 1), ("o2", "c", None, 6, 2), ("o3", "c", 4.0, day + 7, 3),
+                                        (None, "c", 8.0, 8, 4), ("o5", "c", 16.0, 9, 5), ("o6", "c", 32.0, 2 * day, 6)], ORDERS)
+    write(spark, root, "shipment_events", [("o1", "packed", 10), ("o1", "shipped", 20), ("o1", "shipped", 20), ("o1", "delivered", day + 1),
+                                           ("o2", "packed", day + 1), ("o2", "shipped", day + 2), ("o3", "packed", 1), ("o4", "packed", 1),
+                                           (None, "packed", 1), ("o5", "packed", None), ("o5", "shipped", day + 3)], SHIPMENTS)
+    df = daily_order_status_report(spark, root)
+    assert rows_of(df.where("status IS NOT NULL"), *df.columns) == [
+        (0, "PACKED", 1, 16.0, 9), (0, "SHIPPED", 1, 1.0, 5),
+        (day, "DELIVERED", 1, 1.0, 5), (day, "PACKED", 1, 4.0, day + 7), (day, "SHIPPED", 2, 16.0, 6),
+        (2 * day, "DELIVERED", 1, 1.0, 5), (2 * day, "PACKED", 1, 4.0, day + 7), (2 * day, "SHIPPED", 2, 16.0, 6)]
+    assert rows_of(df.where("status IS NULL"), "day_start_ms", "orders", "amount", "oldest_order_ms") == [
+        (0, 3, 24.0, 6), (day, 1, 8.0, 8), (2 * day, 2, 40.0, 8)]
+
+
 def test_overlapping_and_broken_login_matches(spark, tmp_path_factory):
     root = folder(tmp_path_factory, "logins")
     rows = [("u1", "LOGIN", 1000, 1), ("u1", "LOGIN", 2000, 2), ("u1", "LOGIN", 3000, 3),

@@ -69,3 +69,10 @@ def test_all_kinds_of_windows_share_one_shuffle_of_the_readings(spark, sf0001, m
         own = plan.split("InMemoryRelation")[0]
         assert "InMemoryTableScan" in own, kind
         assert kind == "session" or "Exchange" not in own, kind
+
+
+def test_orders_meet_their_status_periods_in_one_join(spark, sf0001):
+    report = JOBS["daily_order_status_report"](spark, sf0001)
+    report.collect()
+    final = plan_text(report).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "amount" in line for line in final.splitlines()) == 1
