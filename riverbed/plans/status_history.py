daily_order_status_report: shipment events are scanned and shuffled once for both branches of the history scan

Symptom: The shipment feed was read and prepared twice, because rows without an order were filtered out in only one of the two branches that find status changes.
Evidence: The report read 7.4 million rows, wrote 264 MB of shuffle and read 304 MB; its plan scanned shipment_events twice.
Fix: Shipment rows without an order id, which can match no order, are dropped before the history scan, so both branches are alike and Spark reuses one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1809 -> 1389 s, shuffle 3.84 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.40 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 7300 -> 6254 s, shuffle 23.68 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.40 GB, longest task 29 -> 42 s, peak JVM execution memory of a task 1476 -> 1409 MB; with hot keys, at 1 GB of input CPU 1954 -> 1506 s, shuffle 3.84 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.40 GB, longest task 41 -> 49 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -79,7 +79,9 @@ def daily_order_status_report(spark: SparkSession, root: str) -> DataFrame:
     low, high = days.agg(F.min("day"), F.max("day")).first()
     low, high = low or 0, high or 0
     levels = (high - low + 1).bit_length()
-    periods = status_periods(status_changes(shipments(spark, root))) \
+    # Rows without an order go first: dropped by the join below, they would be filtered in one branch of the scans only, which then share no shuffle.
+    events = status_changes(shipments(spark, root).where("order_id IS NOT NULL"))
+    periods = status_periods(events) \
         .select("order_id", "period_no", "status", day("valid_from_ms").alias("since"), day("valid_to_ms").alias("until"))
     # Only periods in force at the end of a day count, at most one a day for an order; the first also ends the time without a status.
     lasting = periods.where((F.col("period_no") == 1) | F.coalesce(F.col("until") > F.col("since"), F.lit(True)))

@@ -75,4 +75,5 @@ def test_orders_meet_their_status_periods_in_one_join(spark, sf0001):
     report = JOBS["daily_order_status_report"](spark, sf0001)
     report.collect()
     final = plan_text(report).split("== Initial Plan ==")[0]
-    assert sum("FileScan" in line and "amount" in line for line in final.splitlines()) == 1
+    for column in ("amount", "status_ms"):
+        assert sum("FileScan" in line and column in line for line in final.splitlines()) == 1, column
